@@ -50,16 +50,28 @@ def lookup_all_ids(staging: DataFrame, logistic: DataFrame, trade: DataFrame, me
     return lookup_id(rows, metrics, DIM_METRICS, null_safe)
 
 
+# Columns that settle the order of rows equal in date, release, key and
+# currency id, so that the two window levels agree on which row is last.
+TIE_BREAK = (
+    "assessment_mid", "logistic_id", "trade_id", "commodity_id", "location_id",
+    "assessment_low", "assessment_high", "assessment_low_delta", "assessment_mid_delta",
+    "assessment_high_delta", "is_estimated", "assessment_high_precision",
+    "assessment_high_delta_precision", "assessment_low_precision", "assessment_low_delta_precision",
+    "mid_precision", "mid_delta_precision",
+)
+
+
 def series_window_columns(rows: DataFrame, value: str = "assessment_mid",
                           order: tuple[str, ...] = ("released_on", "key", "currency_id"),
-                          date: str = "created_for", series: str = "series_key") -> DataFrame:
+                          date: str = "created_for", series: str = "series_key",
+                          tie_break: tuple[str, ...] = TIE_BREAK) -> DataFrame:
     """Add ``rn_in_series``, ``prev_mid`` and ``mid_change`` (see module doc).
 
-    Rows are ordered by ``date``, then ``order``, NULL largest; the value
-    itself breaks any remaining tie so both levels agree on the last row of a
-    block.
+    Rows are ordered by ``date``, then ``order``, NULL largest; ``tie_break``
+    columns settle rows still equal, so both levels agree on the last row of
+    a block and the result does not depend on arrival order.
     """
-    tie = (*order, value)
+    tie = tuple(dict.fromkeys((*order, value, *[c for c in tie_break if c in rows.columns])))
     minute = F.date_trunc("minute", F.col("released_on")) if "released_on" in order else F.lit(None)
     blk: Column = F.struct(F.col(series).alias("s"), F.col(date).alias("d"), minute.alias("m"))
     keyed = rows.withColumn("_blk", blk)

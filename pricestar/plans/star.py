@@ -233,11 +233,19 @@ fact AS (
       assessment_high_delta_precision, assessment_low_precision, assessment_low_delta_precision,
       mid_precision, mid_delta_precision, assessment_low, assessment_low_delta, assessment_mid,
       assessment_mid_delta, assessment_high, assessment_high_delta,
-      CAST(count(*) OVER (PARTITION BY series_key) - row_number() OVER w + 1 AS BIGINT) AS rn_in_series,
-      lag(assessment_mid) OVER w AS prev_mid
-    FROM fact_ids
-    WINDOW w AS (PARTITION BY series_key ORDER BY created_for NULLS LAST, released_on NULLS LAST,
-                 key NULLS LAST, currency_id NULLS LAST, assessment_mid NULLS LAST)))
+      CAST(cnt - pos + 1 AS BIGINT) AS rn_in_series,
+      lag(assessment_mid) OVER (PARTITION BY series_key ORDER BY pos) AS prev_mid
+    FROM (
+      SELECT *, count(*) OVER (PARTITION BY series_key) AS cnt,
+             row_number() OVER (PARTITION BY series_key ORDER BY created_for NULLS LAST,
+               released_on NULLS LAST, key NULLS LAST, currency_id NULLS LAST, assessment_mid NULLS LAST,
+               logistic_id NULLS LAST, trade_id NULLS LAST, commodity_id NULLS LAST, location_id NULLS LAST,
+               assessment_low NULLS LAST, assessment_high NULLS LAST, assessment_low_delta NULLS LAST,
+               assessment_mid_delta NULLS LAST, assessment_high_delta NULLS LAST, is_estimated NULLS LAST,
+               assessment_high_precision NULLS LAST, assessment_high_delta_precision NULLS LAST,
+               assessment_low_precision NULLS LAST, assessment_low_delta_precision NULLS LAST,
+               mid_precision NULLS LAST, mid_delta_precision NULLS LAST) AS pos
+      FROM fact_ids)))
 """
 
 STAR_CTES_SQL = "WITH " + _SURROGATE_DIMS_SQL + "," + _FACT_IDS_SQL + "," + _FACT_SQL

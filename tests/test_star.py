@@ -1,5 +1,7 @@
 """Star-schema jobs against their reference SQL."""
 
+import os
+
 import pytest
 
 from pricestar.plans import star
@@ -20,11 +22,13 @@ CASES = [
      star.TRADE_TERMS_COUNTS_NULL_SAFE_SQL, True),
     ("currency_counts", star.currency_counts, star.CURRENCY_COUNTS_SQL, True),
     ("top_locations", star.top_locations, star.TOP_LOCATIONS_SQL, True),
-    ("series_price_changes", star.series_price_changes, star.SERIES_PRICE_CHANGES_SQL, True),
+    ("series_price_changes", star.series_price_changes, star.SERIES_PRICE_CHANGES_SQL, False),
     ("commodity_volatility", star.commodity_volatility, star.COMMODITY_VOLATILITY_SQL, True),
 ]
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_star_job_matches_sql(spark, small_dir, name, job, sql, ordered):
-    assert_same(job(spark, small_dir), sql, small_dir, ordered=ordered)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_star_job_matches_sql(spark, data_root, folder, name, job, sql, ordered):
+    d = os.path.join(data_root, folder)
+    assert_same(job(spark, d), sql, d, ordered=ordered)

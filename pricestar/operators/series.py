@@ -23,6 +23,11 @@ from pricestar.functions.columns import nulls_lowest_key, year_month
 PRICE = T.DecimalType(18, 5)
 
 
+# Rows equal in release time and key are settled by these columns, so every
+# job picks the same winner whatever it carries along.
+DAY_PRICE_TIE_BREAK = ("assessment_mid", "frequency", "commodity_id")
+
+
 def day_prices(staging: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (series_key, created_for) with its settled ``mid``.
 
@@ -34,7 +39,7 @@ def day_prices(staging: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
     pick = F.max_by(
         F.struct(F.col("assessment_mid").alias("mid"), *[F.col(c) for c in carry]),
-        nulls_lowest_key("released_on", "key"),
+        nulls_lowest_key("released_on", "key", *DAY_PRICE_TIE_BREAK),
     )
     return rows.groupBy("series_key", "created_for").agg(pick.alias("_p")).select(
         "series_key", "created_for", "_p.*"

@@ -73,10 +73,11 @@ def ewma_smoothing(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> Da
 
 DAY_PRICES_SQL = """
 day AS (
-  SELECT series_key, created_for, mid, frequency FROM (
-    SELECT series_key, created_for, assessment_mid AS mid, frequency,
+  SELECT series_key, created_for, mid, frequency, commodity_id FROM (
+    SELECT series_key, created_for, assessment_mid AS mid, frequency, commodity_id,
            row_number() OVER (PARTITION BY series_key, created_for
-                              ORDER BY released_on DESC NULLS LAST, key DESC) AS rn
+                              ORDER BY released_on DESC NULLS LAST, key DESC, assessment_mid DESC,
+                                       frequency DESC NULLS LAST, commodity_id DESC NULLS LAST) AS rn
     FROM price_assessments
     WHERE series_key IS NOT NULL AND created_for IS NOT NULL AND assessment_mid IS NOT NULL)
   WHERE rn = 1),

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricestar.functions.columns import date_key, desc_key
+from pricestar.functions.columns import date_key
 from pricestar.schema import DIM_LOGISTIC, DIM_METRICS, DIM_TRADE, FACT_COLUMNS, DimensionSpec
 
 
@@ -74,30 +74,30 @@ def series_window_columns(rows: DataFrame, value: str = "assessment_mid",
     tie = tuple(dict.fromkeys((*order, value, *[c for c in tie_break if c in rows.columns])))
     minute = F.date_trunc("minute", F.col("released_on")) if "released_on" in order else F.lit(None)
     blk: Column = F.struct(F.col(series).alias("s"), F.col(date).alias("d"), minute.alias("m"))
-    keyed = rows.withColumn("_blk", blk)
 
-    blocks = keyed.groupBy("_blk").agg(
-        F.count(F.lit(1)).alias("_bcnt"),
-        F.max_by(F.col(value), desc_key(*tie)).alias("_blast"),
+    # Level 1: rows shuffled once by block and ordered inside it.
+    w_block = Window.partitionBy("_blk").orderBy(*[F.asc_nulls_last(c) for c in tie])
+    win = (
+        rows.withColumn("_blk", blk)
+        .withColumn("_pos", F.row_number().over(w_block))
+        .withColumn("_lag", F.lag(value).over(w_block))
+        .withColumn("_bcnt", F.count(F.lit(1)).over(Window.partitionBy("_blk")))
     )
-    w_series = Window.partitionBy(F.col("_blk.s")).orderBy(
-        F.asc_nulls_last("_blk.d"), F.asc_nulls_last("_blk.m")
+
+    # Level 2: one narrow row per block (its last row), ranked within the series.
+    # Rows after a block = series total - running total, both linear frames.
+    w_series = Window.partitionBy(F.col("_blk.s")).orderBy(F.asc_nulls_last("_blk.d"), F.asc_nulls_last("_blk.m"))
+    blocks = win.where(F.col("_pos") == F.col("_bcnt")).select(
+        "_blk", "_bcnt", F.col(value).alias("_blast")
     )
     blocks = blocks.select(
         "_blk",
-        "_bcnt",
-        F.coalesce(
-            F.sum("_bcnt").over(w_series.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)
-        ).alias("_after"),
+        (F.sum("_bcnt").over(Window.partitionBy(F.col("_blk.s")))
+         - F.sum("_bcnt").over(w_series.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("_after"),
         F.lag("_blast").over(w_series).alias("_bprev"),
     )
 
-    w_block = Window.partitionBy("_blk").orderBy(*[F.asc_nulls_last(c) for c in tie])
-    out = (
-        keyed.join(blocks, "_blk")
-        .withColumn("_pos", F.row_number().over(w_block))
-        .withColumn("_lag", F.lag(value).over(w_block))
-    )
+    out = win.join(blocks, "_blk")
     prev = F.when(F.col("_pos") == 1, F.col("_bprev")).otherwise(F.col("_lag"))
     return (
         out.withColumn("rn_in_series", (F.col("_after") + F.col("_bcnt") - F.col("_pos") + 1).cast("long"))

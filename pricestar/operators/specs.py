@@ -155,15 +155,17 @@ def versioned_series(staging: DataFrame) -> DataFrame:
     )
     rows = rows.withColumn("_blk", F.struct("series_key", F.date_trunc("minute", "released_on").alias("m")))
     order = [F.col("released_on"), F.col("key"), *[F.col(f"_a.{c}") for c in VERSION_ATTRIBUTES]]
-    blocks = rows.groupBy("_blk").agg(F.max_by("_a", desc_key(*order)).alias("_last"))
-    wb = Window.partitionBy(F.col("_blk.series_key")).orderBy(F.col("_blk.m"))
-    blocks = blocks.select("_blk", F.lag("_last").over(wb).alias("_bprev"))
     wr = Window.partitionBy("_blk").orderBy(*[c.asc_nulls_last() for c in order])
     marked = (
-        rows.join(blocks, "_blk")
-        .withColumn("_pos", F.row_number().over(wr))
+        rows.withColumn("_pos", F.row_number().over(wr))
         .withColumn("_lag", F.lag("_a").over(wr))
+        .withColumn("_bcnt", F.count(F.lit(1)).over(Window.partitionBy("_blk")))
+    )
+    wb = Window.partitionBy(F.col("_blk.series_key")).orderBy(F.col("_blk.m"))
+    blocks = marked.where(F.col("_pos") == F.col("_bcnt")).select(
+        "_blk", F.lag("_a").over(wb).alias("_bprev")
     )
+    marked = marked.join(blocks, "_blk")
     prev = F.when(F.col("_pos") == 1, F.col("_bprev")).otherwise(F.col("_lag"))
     starts = marked.where(prev.isNull() | ~prev.eqNullSafe(F.col("_a")))
     wv = Window.partitionBy("series_key").orderBy(*[c.asc_nulls_last() for c in order])

@@ -88,6 +88,64 @@ def with_consecutive_ids(df: DataFrame, id_column: str, order_cols: list[str]) -
     return Numbered(numbered, total)
 
 
+def surrogate_dimensions(staging: DataFrame, specs: list[DimensionSpec]) -> dict[str, Numbered]:
+    """Several surrogate-key dimensions from one scan of staging.
+
+    The distinct tuples of every dimension come from a single aggregation
+    with one grouping set per dimension (the grouping id tells them apart,
+    so a NULL attribute is never confused with a column the dimension does
+    not have). All tuples are then range-partitioned by (dimension,
+    attributes), checkpointed once and counted once per (partition,
+    dimension); a tuple's id is its dimension's offset in the partition plus
+    its position there, i.e. its rank within its own dimension.
+    """
+    columns: list[str] = []
+    limits: dict[str, tuple[int, str]] = {}
+    for spec in specs:
+        for out, src in spec.columns:
+            if out not in columns:
+                columns.append(out)
+            if out in spec.limits:
+                limits[out] = (spec.limits[out], f"{spec.name}.{out}")
+    n = len(columns)
+    gids = {}
+    for spec in specs:
+        gids[spec.name] = sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in spec.attributes)
+    sources = {out: src for spec in specs for out, src in spec.columns}
+    rows = staging.select(*[
+        (bounded_text(F.col(sources[c]), *limits[c]) if c in limits else F.col(sources[c])).alias(c)
+        for c in columns
+    ])
+    grouped = rows.groupingSets([spec.attributes for spec in specs], *columns).agg(
+        F.grouping_id().alias("_gid")
+    )
+    order = [F.asc("_gid"), *[F.asc_nulls_last(c) for c in columns]]
+    fixed = grouped.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    )
+    # One small row per (partition, dimension): how many tuples, where they start.
+    counts = tagged.groupBy("_pid", "_gid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    w = Window.partitionBy("_gid").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).collect()
+    spark = staging.sparkSession
+    off_df = spark.createDataFrame(
+        [(r["_pid"], r["_gid"], int(r["_off"]) - int(r["_first"])) for r in offsets], "_pid int, _gid int, _shift long"
+    )
+    totals: dict[int, int] = {}
+    for r in offsets:
+        totals[r["_gid"]] = totals.get(r["_gid"], 0) + int(r["_n"])
+    numbered = tagged.join(F.broadcast(off_df), ["_pid", "_gid"]).withColumn(
+        "_id", (F.col("_shift") + F.col("_pos") + 1).cast("long")
+    )
+    out = {}
+    for spec in specs:
+        g = gids[spec.name]
+        df = numbered.where(F.col("_gid") == g).select(F.col("_id").alias(spec.id_column), *spec.attributes)
+        out[spec.name] = Numbered(df, totals.get(g, 0))
+    return out
+
+
 def surrogate_dimension(staging: DataFrame, spec: DimensionSpec) -> Numbered:
     """A distinct dimension with generated ids 1..n in ``spec.id_column``."""
     return with_consecutive_ids(distinct_attributes(staging, spec), spec.id_column, spec.attributes)

@@ -18,7 +18,7 @@ from pricestar.operators import reports
 from pricestar.operators.dimensions import (
     Numbered,
     natural_dimension,
-    surrogate_dimension,
+    surrogate_dimensions,
     time_dimension,
 )
 from pricestar.operators.facts import assemble_fact, lookup_all_ids
@@ -55,24 +55,28 @@ class Star:
         only depend on rows of the same series, and reaches the staging scan.
         """
         other = Star(self.staging, condition)
-        other.__dict__.update({k: self.__dict__[k] for k in ("logistic", "trade", "metrics")
+        other.__dict__.update({k: self.__dict__[k] for k in ("_surrogates", "logistic", "trade", "metrics")
                                if k in self.__dict__})
         return other
 
     def fact_rows(self) -> DataFrame:
         return self.staging if self.rows_filter is None else self.staging.where(self.rows_filter)
 
+    @cached_property
+    def _surrogates(self) -> dict[str, Numbered]:
+        return surrogate_dimensions(self.staging, [DIM_LOGISTIC, DIM_TRADE, DIM_METRICS])
+
     @cached_property
     def logistic(self) -> Numbered:
-        return surrogate_dimension(self.staging, DIM_LOGISTIC)
+        return self._surrogates[DIM_LOGISTIC.name]
 
     @cached_property
     def trade(self) -> Numbered:
-        return surrogate_dimension(self.staging, DIM_TRADE)
+        return self._surrogates[DIM_TRADE.name]
 
     @cached_property
     def metrics(self) -> Numbered:
-        return surrogate_dimension(self.staging, DIM_METRICS)
+        return self._surrogates[DIM_METRICS.name]
 
     def dim_time(self) -> DataFrame:
         return time_dimension(self.staging)

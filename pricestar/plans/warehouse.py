@@ -24,6 +24,7 @@ from pricestar.operators.dimensions import (
     append_members,
     natural_dimension,
     surrogate_dimension,
+    surrogate_dimensions,
     time_dimension,
 )
 from pricestar.operators.facts import assemble_fact
@@ -130,11 +131,9 @@ def build_star(wh: Warehouse, staging: DataFrame) -> dict[str, int]:
     """
     run = _run_id()
     versions: dict[str, str] = {}
-    numbered = {}
+    numbered = surrogate_dimensions(staging, SURROGATE_DIMENSIONS)
     for spec in SURROGATE_DIMENSIONS:
-        dim = surrogate_dimension(staging, spec)
-        versions[spec.name] = wh.write_version(spec.name, dim.df, run)
-        numbered[spec.name] = dim
+        versions[spec.name] = wh.write_version(spec.name, numbered[spec.name].df, run)
     versions["dim_time"] = wh.write_version("dim_time", time_dimension(staging), run)
     for spec in (DIM_SERIES, DIM_COMMODITY, DIM_LOCATION):
         versions[spec.name] = wh.write_version(spec.name, natural_dimension(staging, spec), run)

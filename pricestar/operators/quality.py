@@ -95,10 +95,23 @@ def key_conflicts(named_dims: list[tuple[str, str, DataFrame]]) -> DataFrame:
     return out
 
 
+def row_fingerprint(cols: list[str]) -> F.Column:
+    """Two independent 64- and 32-bit hashes of the whole row (NULLs hash alike)."""
+    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
+
+
 def duplicate_rows(staging: DataFrame) -> DataFrame:
-    """Groups of verbatim-identical staging rows (NULLs equal), with their size."""
+    """Groups of verbatim-identical staging rows (NULLs equal), with their size.
+
+    A narrow pass counts row fingerprints (combined map-side); only rows
+    whose fingerprint occurs twice or more are compared column by column,
+    so the wide rows of the table are never shuffled whole.
+    """
+    fp = staging.withColumn("_fp", row_fingerprint(STAGING_NAMES))
+    repeated = fp.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_fp")
+    candidates = fp.join(repeated, "_fp", "left_semi").drop("_fp")
     return (
-        staging.groupBy(*STAGING_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+        candidates.groupBy(*STAGING_NAMES).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("key", "released_on", "copies")
     )
@@ -107,11 +120,24 @@ def duplicate_rows(staging: DataFrame) -> DataFrame:
 def key_reuse(staging: DataFrame) -> DataFrame:
     """Keys delivered with differing contents, and which columns differ.
 
-    Rows are first reduced to distinct versions with their multiplicity;
+    A narrow pass keeps only keys whose rows differ in fingerprint (the
+    smallest and largest fingerprint per key, combined map-side); their rows
+    are then reduced to distinct versions with their multiplicity;
     a column differs within a key when its versions' minimum and maximum
     differ, or when some versions hold NULL and others do not.
     """
-    versions = staging.groupBy(*STAGING_NAMES).agg(F.count(F.lit(1)).alias("_mult"))
+    fp = row_fingerprint(STAGING_NAMES)
+    conflicted = (
+        staging.select("key", fp.alias("_fp"))
+        .groupBy("key").agg(
+            F.min("_fp.h1").alias("_lo1"), F.max("_fp.h1").alias("_hi1"),
+            F.min("_fp.h2").alias("_lo2"), F.max("_fp.h2").alias("_hi2"),
+        )
+        .where((F.col("_lo1") != F.col("_hi1")) | (F.col("_lo2") != F.col("_hi2")))
+        .select("key")
+    )
+    suspect = staging.join(conflicted, "key", "left_semi")
+    versions = suspect.groupBy(*STAGING_NAMES).agg(F.count(F.lit(1)).alias("_mult"))
     others = [c for c in STAGING_NAMES if c != "key"]
     aggs = [
         F.count(F.lit(1)).alias("n_versions"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pricestar.operators.dimensions import with_consecutive_ids
 from pricestar.operators.series import day_prices, with_returns
+from pricestar.session import checkpointed
 
 PAIR_SCHEMA = (
     "a int, b int, n long, sx double, sy double, sxx double, syy double, sxy double, "
@@ -133,10 +134,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     checkpointed every round so the plan stays short however many rounds
     the graph needs.
     """
-    both = edges.select(F.col("src"), F.col("dst")).unionByName(
+    both = checkpointed(edges.select(F.col("src"), F.col("dst")).unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint(eager=True)
+    ).distinct())
+    labels = checkpointed(nodes.select(F.col("node"), F.col("node").alias("label")))
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
@@ -145,7 +146,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()
-        labels = updated.checkpoint(eager=True)
+        labels = checkpointed(updated)
         if changed == 0:
             break
     size = Window.partitionBy("label")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricestar.functions.columns import bounded_text, date_key, month_name, quarter_label
 from pricestar.schema import DimensionSpec
-from pricestar.session import checkpoint_root
+from pricestar.session import checkpointed
 
 # Largest dimension we broadcast to the fact's lookup joins. The row count is
 # known exactly once ids are assigned, so the broadcast size is checked, not
@@ -63,9 +63,8 @@ def with_consecutive_ids(df: DataFrame, id_column: str, order_cols: list[str]) -
     back to staging.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     order = [F.asc_nulls_last(c) for c in order_cols]
-    fixed = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    fixed = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order))
     tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )
@@ -120,7 +119,7 @@ def surrogate_dimensions(staging: DataFrame, specs: list[DimensionSpec]) -> dict
         F.grouping_id().alias("_gid")
     )
     order = [F.asc("_gid"), *[F.asc_nulls_last(c) for c in columns]]
-    fixed = grouped.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    fixed = checkpointed(grouped.repartitionByRange(*order).sortWithinPartitions(*order))
     tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

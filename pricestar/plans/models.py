@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricestar.operators import correlation, models
+from pricestar.session import checkpointed
 from pricestar.sources.tables import price_assessments
 
 
@@ -15,7 +16,7 @@ def commodity_return_correlation(spark: SparkSession, data_dir: str) -> DataFram
 
 def commodity_correlation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commodities clustered by strongly correlated daily returns."""
-    pairs = correlation.commodity_correlation(price_assessments(spark, data_dir), 30).checkpoint(eager=True)
+    pairs = checkpointed(correlation.commodity_correlation(price_assessments(spark, data_dir), 30))
     return correlation.correlation_components(pairs, 0.8)
 
 

@@ -39,6 +39,7 @@ from pricestar.schema import (
     STAGING_NAMES,
     SURROGATE_DIMENSIONS,
 )
+from pricestar.session import checkpointed
 from pricestar.sources import feed
 from pricestar.sources.tables import feed_lines, price_assessments
 
@@ -226,7 +227,7 @@ def member_append(wh: Warehouse, existing_staging: DataFrame, new_rows: DataFram
             existing = wh.table(spec.name)
         else:
             existing = surrogate_dimension(existing_staging, spec).df
-        members = append_members(existing, new_rows, spec).checkpoint(eager=True)
+        members = checkpointed(append_members(existing, new_rows, spec))
         tables[spec.name] = members.drop("is_new")
         label = spec.name.removeprefix("dim_")
         parts.append(members.select(

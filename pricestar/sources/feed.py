@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricestar.schema import STAGING_COLUMNS
+from pricestar.session import checkpointed
 
 N_FIELDS = len(STAGING_COLUMNS)
 
@@ -46,6 +47,9 @@ BOOLEAN_VALUES = ["true", "false"]
 
 PRICE_DECIMAL = T.DecimalType(18, 5)
 
+# Largest number of file copies whose verdicts are broadcast to the lines.
+BROADCAST_MAX_COPIES = 1_000_000
+
 
 def _kind(dtype: T.DataType) -> str:
     if isinstance(dtype, T.BooleanType):
@@ -195,7 +199,10 @@ def load_strict(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     (for example ``landed_at`` and ``line_no``).
     """
     parsed = parse_lines(lines)
-    ok = F.broadcast(loaded_copies(lines))  # one row per delivered file copy
+    ok = checkpointed(loaded_copies(lines))
+    # One row per loading file copy: broadcast while that list is small.
+    if ok.count() <= BROADCAST_MAX_COPIES:
+        ok = F.broadcast(ok)
     good = parsed.join(ok, ["file_name", "landed_at"], "left_semi")
     return typed_rows(good, keep)
 

@@ -84,7 +84,8 @@ def with_consecutive_ids(df: DataFrame, id_column: str, order_cols: list[str]) -
         .withColumn(id_column, (F.col("_off") + F.col("_pos") + 1).cast("long"))
         .select(id_column, *df.columns)
     )
-    return Numbered(numbered, total)
+    # Materialized, so that every use reads the same ids from a plain scan.
+    return Numbered(checkpointed(numbered), total)
 
 
 def surrogate_dimensions(staging: DataFrame, specs: list[DimensionSpec]) -> dict[str, Numbered]:
@@ -134,9 +135,10 @@ def surrogate_dimensions(staging: DataFrame, specs: list[DimensionSpec]) -> dict
     totals: dict[int, int] = {}
     for r in offsets:
         totals[r["_gid"]] = totals.get(r["_gid"], 0) + int(r["_n"])
-    numbered = tagged.join(F.broadcast(off_df), ["_pid", "_gid"]).withColumn(
-        "_id", (F.col("_shift") + F.col("_pos") + 1).cast("long")
-    )
+    # Materialized, so that every use reads the same ids from a plain scan.
+    numbered = checkpointed(tagged.join(F.broadcast(off_df), ["_pid", "_gid"]).select(
+        (F.col("_shift") + F.col("_pos") + 1).cast("long").alias("_id"), "_gid", *columns
+    ))
     out = {}
     for spec in specs:
         g = gids[spec.name]

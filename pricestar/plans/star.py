@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestar.operators import reports
@@ -21,7 +21,7 @@ from pricestar.operators.dimensions import (
     surrogate_dimensions,
     time_dimension,
 )
-from pricestar.operators.facts import assemble_fact, lookup_all_ids
+from pricestar.operators.facts import assemble_fact, lookup_all_ids, lookup_id, series_window_columns
 from pricestar.functions.columns import date_key
 from pricestar.schema import (
     DIM_COMMODITY,
@@ -45,22 +45,6 @@ class Star:
     """
 
     staging: DataFrame
-    rows_filter: Column | None = None
-
-    def restricted(self, condition: Column) -> Star:
-        """The same build with the fact limited to staging rows meeting ``condition``.
-
-        Dimensions and their ids still come from the whole staging table. A
-        condition on ``series_key`` keeps the window columns exact, since they
-        only depend on rows of the same series, and reaches the staging scan.
-        """
-        other = Star(self.staging, condition)
-        other.__dict__.update({k: self.__dict__[k] for k in ("_surrogates", "logistic", "trade", "metrics")
-                               if k in self.__dict__})
-        return other
-
-    def fact_rows(self) -> DataFrame:
-        return self.staging if self.rows_filter is None else self.staging.where(self.rows_filter)
 
     @cached_property
     def _surrogates(self) -> dict[str, Numbered]:
@@ -91,7 +75,7 @@ class Star:
         return natural_dimension(self.staging, DIM_LOCATION)
 
     def fact(self, null_safe: bool = False) -> DataFrame:
-        return assemble_fact(self.fact_rows(), self.logistic.for_lookup(), self.trade.for_lookup(),
+        return assemble_fact(self.staging, self.logistic.for_lookup(), self.trade.for_lookup(),
                              self.metrics.for_lookup(), null_safe)
 
     def fact_ids(self, null_safe: bool = False) -> DataFrame:
@@ -102,7 +86,7 @@ class Star:
         """
         cols = ["key", "series_key", "created_for", "released_on", "commodity_id", "location_id",
                 "assessment_mid", "assessment_mid_delta"]
-        base = self.fact_rows().select(*cols, *sorted(set(DIM_LOGISTIC.lookup + DIM_TRADE.lookup
+        base = self.staging.select(*cols, *sorted(set(DIM_LOGISTIC.lookup + DIM_TRADE.lookup
                                                       + DIM_METRICS.lookup)))
         rows = lookup_all_ids(base, self.logistic.for_lookup(), self.trade.for_lookup(),
                               self.metrics.for_lookup(), null_safe)
@@ -184,9 +168,19 @@ def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_price_changes(spark: SparkSession, data_dir: str, series_key: str = DEFAULT_SERIES) -> DataFrame:
-    """Price changes of one series; the series filter reaches the staging scan."""
-    star = star_from(spark, data_dir).restricted(F.col("series_key") == series_key)
-    return reports.series_price_changes(star.fact(), series_key)
+    """Price changes of one series.
+
+    The series filter reaches the staging scan, and only the columns that
+    order the series are read: rows tied on date, release, key, currency id
+    and mid share their date and change, so no further tie-break can alter
+    the (date, change) pairs reported.
+    """
+    star = star_from(spark, data_dir)
+    rows = star.staging.where(F.col("series_key") == series_key).select(
+        "key", "series_key", "created_for", "released_on", "assessment_mid", *DIM_METRICS.lookup
+    )
+    rows = lookup_id(rows, star.metrics.for_lookup(), DIM_METRICS)
+    return reports.series_price_changes(series_window_columns(rows, tie_break=()), series_key)
 
 
 def commodity_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

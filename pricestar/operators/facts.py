@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricestar.functions.columns import date_key
+from pricestar.functions.columns import date_key, desc_key
 from pricestar.schema import DIM_LOGISTIC, DIM_METRICS, DIM_TRADE, FACT_COLUMNS, DimensionSpec
 
 
@@ -64,34 +64,41 @@ TIE_BREAK = (
 def series_window_columns(rows: DataFrame, value: str = "assessment_mid",
                           order: tuple[str, ...] = ("released_on", "key", "currency_id"),
                           date: str = "created_for", series: str = "series_key",
-                          tie_break: tuple[str, ...] = TIE_BREAK) -> DataFrame:
+                          tie_break: tuple[str, ...] = TIE_BREAK,
+                          block_rows: DataFrame | None = None) -> DataFrame:
     """Add ``rn_in_series``, ``prev_mid`` and ``mid_change`` (see module doc).
 
     Rows are ordered by ``date``, then ``order``, NULL largest; ``tie_break``
-    columns settle rows still equal, so both levels agree on the last row of
-    a block and the result does not depend on arrival order.
+    columns settle rows still equal, so the result does not depend on arrival
+    order. ``block_rows`` may give the same rows (same multiplicity) with
+    only the columns the block summary needs, so that it reads a narrow
+    projection instead of the wide rows.
     """
     tie = tuple(dict.fromkeys((*order, value, *[c for c in tie_break if c in rows.columns])))
-    minute = F.date_trunc("minute", F.col("released_on")) if "released_on" in order else F.lit(None)
-    blk: Column = F.struct(F.col(series).alias("s"), F.col(date).alias("d"), minute.alias("m"))
 
-    # Level 1: rows shuffled once by block and ordered inside it.
+    def block_of(df: DataFrame) -> DataFrame:
+        minute = F.date_trunc("minute", F.col("released_on")) if "released_on" in order else F.lit(None)
+        return df.withColumn("_blk", F.struct(F.col(series).alias("s"), F.col(date).alias("d"), minute.alias("m")))
+
+    # Level 1: the wide rows, shuffled once by block and ordered inside it.
     w_block = Window.partitionBy("_blk").orderBy(*[F.asc_nulls_last(c) for c in tie])
     win = (
-        rows.withColumn("_blk", blk)
+        block_of(rows)
         .withColumn("_pos", F.row_number().over(w_block))
         .withColumn("_lag", F.lag(value).over(w_block))
-        .withColumn("_bcnt", F.count(F.lit(1)).over(Window.partitionBy("_blk")))
     )
 
-    # Level 2: one narrow row per block (its last row), ranked within the series.
+    # Level 2: one narrow row per block -- its size and its last row's value --
+    # ranked within the series. Rows tied on (order, value) share the value,
+    # so the last value does not depend on the remaining tie-break columns.
     # Rows after a block = series total - running total, both linear frames.
-    w_series = Window.partitionBy(F.col("_blk.s")).orderBy(F.asc_nulls_last("_blk.d"), F.asc_nulls_last("_blk.m"))
-    blocks = win.where(F.col("_pos") == F.col("_bcnt")).select(
-        "_blk", "_bcnt", F.col(value).alias("_blast")
+    summary = block_of(block_rows if block_rows is not None else rows).groupBy("_blk").agg(
+        F.count(F.lit(1)).alias("_bcnt"),
+        F.max_by(F.col(value), desc_key(*order, value)).alias("_blast"),
     )
-    blocks = blocks.select(
-        "_blk",
+    w_series = Window.partitionBy(F.col("_blk.s")).orderBy(F.asc_nulls_last("_blk.d"), F.asc_nulls_last("_blk.m"))
+    blocks = summary.select(
+        "_blk", "_bcnt",
         (F.sum("_bcnt").over(Window.partitionBy(F.col("_blk.s")))
          - F.sum("_bcnt").over(w_series.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("_after"),
         F.lag("_blast").over(w_series).alias("_bprev"),
@@ -120,5 +127,12 @@ def assemble_fact(staging: DataFrame, logistic: DataFrame, trade: DataFrame, met
     base = staging.select(*needed, *sorted(lookups - set(needed)))
     rows = lookup_all_ids(base, logistic, trade, metrics, null_safe)
     rows = rows.withColumn("time_id", date_key("created_for"))
-    rows = series_window_columns(rows)
+    # The block summary needs only the ordering columns; the logistic and
+    # trade lookups match at most one row each, so only the currency lookup
+    # can change the number of rows.
+    narrow = lookup_id(
+        staging.select("series_key", "created_for", "released_on", "key", "assessment_mid", *DIM_METRICS.lookup),
+        metrics, DIM_METRICS, null_safe,
+    )
+    rows = series_window_columns(rows, block_rows=narrow)
     return rows.select(*FACT_COLUMNS)

@@ -18,8 +18,9 @@ from pricestar.session import checkpointed
 
 # Largest dimension we broadcast to the fact's lookup joins. The row count is
 # known exactly once ids are assigned, so the broadcast size is checked, not
-# assumed; above the limit the lookup falls back to a shuffled join.
-BROADCAST_MAX_ROWS = 2_000_000
+# assumed; above the limit the lookup falls back to a shuffled join. At a few
+# hundred bytes per attribute tuple this keeps a broadcast near 100 MB.
+BROADCAST_MAX_ROWS = 250_000
 
 
 def distinct_attributes(staging: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pricestar.operators import reports
 from pricestar.operators.dimensions import (
+    BROADCAST_MAX_ROWS,
     append_members,
     natural_dimension,
     surrogate_dimension,
@@ -141,7 +142,7 @@ def build_star(wh: Warehouse, staging: DataFrame) -> dict[str, int]:
 
     def stored(spec):
         df = wh.spark.table(versions[spec.name])
-        return F.broadcast(df) if numbered[spec.name].rows <= 2_000_000 else df
+        return F.broadcast(df) if numbered[spec.name].rows <= BROADCAST_MAX_ROWS else df
 
     fact = assemble_fact(staging, stored(DIM_LOGISTIC), stored(DIM_TRADE), stored(DIM_METRICS))
     versions["fact_price"] = wh.write_version("fact_price", fact, run)

@@ -157,13 +157,52 @@ def natural_dimension(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
     return distinct_attributes(staging, spec)
 
 
-def time_dimension(staging: DataFrame, date_column: str = "created_for") -> DataFrame:
+def natural_dimensions(staging: DataFrame, specs: list[DimensionSpec],
+                       date_column: str = "created_for") -> dict[str, DataFrame]:
+    """The calendar and natural-key dimensions from one scan of staging.
+
+    One aggregation with a grouping set per dimension (plus one for the price
+    date) yields every distinct tuple; the result is checkpointed once and
+    each dimension is a filter on its grouping id.
+    """
+    columns: list[str] = []
+    exprs = {}
+    for spec in specs:
+        for out, src in spec.columns:
+            if out not in columns:
+                columns.append(out)
+                c = F.col(src)
+                if out in spec.limits:
+                    c = bounded_text(c, spec.limits[out], f"{spec.name}.{out}")
+                exprs[out] = c.alias(out)
+    columns.append("_date")
+    exprs["_date"] = F.col(date_column).alias("_date")
+    sets = [spec.attributes for spec in specs] + [["_date"]]
+    n = len(columns)
+
+    def gid(attrs: list[str]) -> int:
+        return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in attrs)
+
+    grouped = checkpointed(
+        staging.select(*[exprs[c] for c in columns])
+        .groupingSets(sets, *columns)
+        .agg(F.grouping_id().alias("_gid"))
+    )
+    out = {spec.name: grouped.where(F.col("_gid") == gid(spec.attributes)).select(*spec.attributes)
+           for spec in specs}
+    dates = grouped.where((F.col("_gid") == gid(["_date"])) & F.col("_date").isNotNull()).select(
+        F.col("_date").alias(date_column)
+    )
+    out["dim_time"] = time_dimension(dates, date_column, distinct=False)
+    return out
+
+
+def time_dimension(staging: DataFrame, date_column: str = "created_for", distinct: bool = True) -> DataFrame:
     """Calendar attributes of each observed, non-NULL price date."""
     d = F.col("d")
+    dates = staging.select(F.col(date_column).alias("d")).where(d.isNotNull())
     return (
-        staging.select(F.col(date_column).alias("d"))
-        .where(d.isNotNull())
-        .distinct()
+        (dates.distinct() if distinct else dates)
         .select(
             date_key(d).alias("time_id"),
             F.dayofmonth(d).alias("day"),

@@ -23,10 +23,9 @@ from pricestar.operators import reports
 from pricestar.operators.dimensions import (
     BROADCAST_MAX_ROWS,
     append_members,
-    natural_dimension,
+    natural_dimensions,
     surrogate_dimension,
     surrogate_dimensions,
-    time_dimension,
 )
 from pricestar.operators.facts import assemble_fact
 from pricestar.plans.star import DEFAULT_SERIES
@@ -136,9 +135,9 @@ def build_star(wh: Warehouse, staging: DataFrame) -> dict[str, int]:
     numbered = surrogate_dimensions(staging, SURROGATE_DIMENSIONS)
     for spec in SURROGATE_DIMENSIONS:
         versions[spec.name] = wh.write_version(spec.name, numbered[spec.name].df, run)
-    versions["dim_time"] = wh.write_version("dim_time", time_dimension(staging), run)
-    for spec in (DIM_SERIES, DIM_COMMODITY, DIM_LOCATION):
-        versions[spec.name] = wh.write_version(spec.name, natural_dimension(staging, spec), run)
+    natural = natural_dimensions(staging, [DIM_SERIES, DIM_COMMODITY, DIM_LOCATION])
+    for name in ("dim_time", DIM_SERIES.name, DIM_COMMODITY.name, DIM_LOCATION.name):
+        versions[name] = wh.write_version(name, natural[name], run)
 
     def stored(spec):
         df = wh.spark.table(versions[spec.name])

@@ -107,3 +107,18 @@ def test_member_append_keeps_ids(spark, small_dir):
         ids = sorted(r["member_id"] for r in new)
         assert ids == list(range(len(existing) + 1, len(existing) + 1 + len(new)))
         assert len({tuple(r["attributes"]) for r in mine}) == len(mine)
+
+
+@pytest.mark.parametrize("table,sql", [
+    ("dim_time", star.DIM_TIME_SQL), ("dim_series", star.DIM_SERIES_SQL),
+    ("dim_commodity", star.DIM_COMMODITY_SQL), ("dim_location", star.DIM_LOCATION_SQL),
+    ("dim_logistic", star.DIM_LOGISTIC_SQL), ("dim_trade", star.DIM_TRADE_SQL),
+    ("dim_metrics", star.DIM_METRICS_SQL), ("fact_price", star.FACT_PRICE_SQL),
+])
+def test_stored_tables_match_sql(spark, data_root, table, sql):
+    from tests.oracle import assert_same
+    d = os.path.join(data_root, "odd")
+    wh = Warehouse(spark, "t_stored")
+    if not wh.exists("fact_price"):
+        full_refresh(wh, price_assessments(spark, d))
+    assert_same(wh.table(table), sql, d)

@@ -92,15 +92,16 @@ class Warehouse:
         """Point each published name at its new version, then drop older versions."""
         for table, versioned in versions.items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table, staging)} AS SELECT * FROM {versioned}")
-        for table, versioned in versions.items():
-            self._drop_old_versions(table, versioned, staging)
+        self._drop_old_versions(versions, staging)
 
-    def _drop_old_versions(self, table: str, keep: str, staging: bool) -> None:
+    def _drop_old_versions(self, keep: dict[str, str], staging: bool) -> None:
+        """Drop every version of the given tables except the one kept for each."""
         ns = self.staging_ns if staging else self.namespace
-        pattern = re.compile(rf"^{re.escape(table)}__\d{{14}}_[0-9a-f]{{8}}$")
+        patterns = {t: re.compile(rf"^{re.escape(t)}__\d{{14}}_[0-9a-f]{{8}}$") for t in keep}
         for t in self.spark.catalog.listTables(ns):
-            if pattern.match(t.name) and f"{ns}.{t.name}" != keep:
-                self.spark.sql(f"DROP TABLE IF EXISTS {ns}.{t.name}")
+            for table, pattern in patterns.items():
+                if pattern.match(t.name) and f"{ns}.{t.name}" != keep[table]:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {ns}.{t.name}")
 
     def replace(self, tables: dict[str, DataFrame], staging: bool = False) -> dict[str, int]:
         """Write all tables as new versions, then publish them together; returns row counts."""
@@ -113,7 +114,7 @@ class Warehouse:
         """Drop a published table: its view and every version behind it."""
         ns = self.staging_ns if staging else self.namespace
         self.spark.sql(f"DROP VIEW IF EXISTS {ns}.{table}")
-        self._drop_old_versions(table, "", staging)
+        self._drop_old_versions({table: ""}, staging)
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int], label: str) -> DataFrame:

@@ -41,7 +41,7 @@ from pricestar.schema import (
 )
 from pricestar.session import checkpointed
 from pricestar.sources import feed
-from pricestar.sources.tables import feed_lines, price_assessments
+from pricestar.sources.tables import feed_lines, price_assessments, table_path
 
 STAR_TABLES = ["dim_time", "dim_series", "dim_commodity", "dim_location", "dim_logistic", "dim_trade",
                "dim_metrics", "fact_price"]
@@ -111,9 +111,11 @@ class Warehouse:
         return {t: self.spark.table(v).count() for t, v in versions.items()}
 
     def drop(self, table: str, staging: bool = False) -> None:
-        """Drop a published table: its view and every version behind it."""
+        """Drop a published table: its view or external entry and every version behind it."""
         ns = self.staging_ns if staging else self.namespace
-        self.spark.sql(f"DROP VIEW IF EXISTS {ns}.{table}")
+        if self.exists(table, staging):
+            kind = self.spark.catalog.getTable(f"{ns}.{table}").tableType
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {ns}.{table}")
         self._drop_old_versions({table: ""}, staging)
 
 
@@ -246,9 +248,25 @@ def member_append(wh: Warehouse, existing_staging: DataFrame, new_rows: DataFram
 
 # ------------------------------------------------------------ the jobs
 
+def stage_external(wh: Warehouse, path: str) -> DataFrame:
+    """Register stored assessments as the staging table without copying them.
+
+    The staging table is external: dropping it after the build removes the
+    catalog entry and never the files it points at.
+    """
+    wh.reset()
+    name = wh.name(STAGING_TABLE, staging=True)
+    wh.spark.sql(f"DROP VIEW IF EXISTS {name}")
+    wh.spark.sql(f"DROP TABLE IF EXISTS {name}")
+    wh.spark.catalog.createTable(name, path=path, source="parquet")
+    return wh.table(STAGING_TABLE, staging=True)
+
+
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, namespace: str = "pricestar") -> DataFrame:
     """Rebuild and publish the star from the staged assessments; row count per table."""
-    counts = full_refresh(Warehouse(spark, namespace), price_assessments(spark, data_dir))
+    wh = Warehouse(spark, namespace)
+    staged = stage_external(wh, table_path(data_dir, STAGING_TABLE))
+    counts = full_refresh(wh, staged)
     return counts_frame(spark, counts, "table_name")
 
 
@@ -261,7 +279,7 @@ def csv_to_star_refresh(spark: SparkSession, data_dir: str, namespace: str = "pr
 def dashboard_refresh(spark: SparkSession, data_dir: str, namespace: str = "pricestar") -> DataFrame:
     """Rebuild the star, then store the six dashboard reports from that one build."""
     wh = Warehouse(spark, namespace)
-    full_refresh(wh, price_assessments(spark, data_dir))
+    full_refresh(wh, stage_external(wh, table_path(data_dir, STAGING_TABLE)))
     return counts_frame(spark, refresh_reports(wh), "report_name")
 
 

@@ -122,3 +122,10 @@ def test_stored_tables_match_sql(spark, data_root, table, sql):
     if not wh.exists("fact_price"):
         full_refresh(wh, price_assessments(spark, d))
     assert_same(wh.table(table), sql, d)
+
+
+def test_full_refresh_drops_staging_but_keeps_input(spark, small_dir):
+    path = os.path.join(small_dir, "price_assessments.parquet")
+    wh_jobs.warehouse_full_refresh(spark, small_dir, "t_external")
+    assert not Warehouse(spark, "t_external").exists("price_assessments", staging=True)
+    assert os.path.exists(path) and spark.read.parquet(path).count() > 0

@@ -84,7 +84,7 @@ def approx_top_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.top_series(price_assessments(spark, data_dir), 20)
 
 
-# -------------------------------------------------------- reference SQL
+# -------------------------------------------------------- expected results as SQL
 
 _STATS = ("count(*) AS n_prices, CAST(sum(assessment_mid) AS DOUBLE) / count(*) AS avg_mid, "
           "min(assessment_mid) AS min_mid, max(assessment_mid) AS max_mid")

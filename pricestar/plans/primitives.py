@@ -390,7 +390,7 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# --------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------- expected results as SQL
 
 _ALL = ", ".join(STAGING_NAMES)
 STAGED_ROWS_SQL = f"SELECT {_ALL} FROM price_assessments"

@@ -85,7 +85,7 @@ def late_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_share(price_assessments(spark, data_dir), 3)
 
 
-# -------------------------------------------------------- reference SQL
+# -------------------------------------------------------- expected results as SQL
 
 DIMENSION_LENGTH_VIOLATIONS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {c} AS value, CAST(length({c}) AS INT) AS length, count(*) AS n_rows "

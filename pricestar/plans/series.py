@@ -69,7 +69,7 @@ def ewma_smoothing(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> Da
     return series.ewma(price_assessments(spark, data_dir), alpha)
 
 
-# -------------------------------------------------------- reference SQL
+# -------------------------------------------------------- expected results as SQL
 
 DAY_PRICES_SQL = """
 day AS (

@@ -48,7 +48,7 @@ def dim_series_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return specs.versioned_series(price_assessments(spark, data_dir))
 
 
-# -------------------------------------------------------- reference SQL
+# -------------------------------------------------------- expected results as SQL
 
 _ATTRS = ", ".join(specs.SPEC_ATTRIBUTES)
 

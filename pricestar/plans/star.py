@@ -188,7 +188,7 @@ def commodity_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.commodity_volatility(star.fact_ids(), star.dim_commodity(), star.metrics.for_lookup())
 
 
-# -------------------------------------------------------- reference SQL
+# -------------------------------------------------------- expected results as SQL
 
 _SURROGATE_DIMS_SQL = """
 dim_logistic AS (

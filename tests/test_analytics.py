@@ -1,4 +1,4 @@
-"""Price analytics against their reference SQL; sketches within their error bounds."""
+"""Price analytics against SQL statements of their results; sketches within their error bounds."""
 
 import math
 import os

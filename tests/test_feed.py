@@ -6,7 +6,7 @@ import pytest
 
 from pricestar.plans import feed as feed_jobs
 from pricestar.sources import feed
-from tests import feed_reference
+from tests import plain_feed
 from tests.oracle import normalized
 
 
@@ -18,7 +18,7 @@ def feed_dir(request, data_root):
 @pytest.fixture(scope="module")
 def expected(spark, feed_dir):
     rows = spark.read.parquet(os.path.join(feed_dir, "feed_lines.parquet")).collect()
-    return feed_reference.summarize([tuple(r) for r in rows])
+    return plain_feed.summarize([tuple(r) for r in rows])
 
 
 def test_file_summary(spark, feed_dir, expected):
@@ -37,18 +37,15 @@ def test_quarantine(spark, feed_dir, expected):
 
 
 # Made-up lines for the test: each exercises one rule of the dialect.
-HEADER = feed.staging_header() if hasattr(feed, "staging_header") else "H"
-
-
 def _line(**overrides):
-    vals = {name: "x" for name, _ in feed_reference.STAGING_COLUMNS}
+    vals = {name: "x" for name, _ in plain_feed.STAGING_COLUMNS}
     vals.update({"terminated": "true", "launch_date": "2020-01-01", "created_for": "2024-07-01",
                  "released_on": "2024-07-01 10:00:00", "start_date": "2020-01-01", "end_date": "NULL"})
     for n in ["assessment_low", "assessment_low_delta", "assessment_mid", "assessment_mid_delta",
               "assessment_high", "assessment_high_delta"]:
         vals[n] = "1.5"
     vals.update(overrides)
-    return ",".join(vals[name] for name, _ in feed_reference.STAGING_COLUMNS)
+    return ",".join(vals[name] for name, _ in plain_feed.STAGING_COLUMNS)
 
 
 EDGE_LINES = [
@@ -75,13 +72,13 @@ EDGE_LINES = [
 ]
 
 
-def test_edge_lines_match_reference(spark):
+def test_edge_lines_match_plain_reading(spark):
     rows = [("f.csv", __import__("datetime").datetime(2024, 1, 1), 1, "HEADER")]
     rows += [("f.csv", __import__("datetime").datetime(2024, 1, 1), i + 2, t) for i, t in enumerate(EDGE_LINES)]
     lines = spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, line_no long, line string")
     got = {r["line_no"]: (r["reason"], r["column_name"]) for r in feed.quarantine(lines).collect()}
     for i, t in enumerate(EDGE_LINES):
-        want = feed_reference.verdict(t)
+        want = plain_feed.verdict(t)
         assert got.get(i + 2, (None, None)) == want, (t[:80], got.get(i + 2), want)
 
 

@@ -1,4 +1,4 @@
-"""Building blocks against reference SQL and exact round trips."""
+"""Building blocks against SQL statements of their results and exact round trips."""
 
 import json
 import os

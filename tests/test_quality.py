@@ -1,4 +1,4 @@
-"""Data-quality audits against their reference SQL."""
+"""Data-quality audits against SQL statements of their results."""
 
 import os
 

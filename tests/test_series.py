@@ -1,4 +1,4 @@
-"""Per-series analytics against their reference SQL, and EWMA against its recursion."""
+"""Per-series analytics against SQL statements of their results, and EWMA against its recursion."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""Specification jobs against their reference SQL."""
+"""Specification jobs against SQL statements of their results."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""Star-schema jobs against their reference SQL."""
+"""Star-schema jobs against SQL statements of their results."""
 
 import os
 

@@ -59,7 +59,7 @@ def test_dashboard_refresh(spark, small_dir):
     assert counts["series_price_changes"] == star.series_price_changes(spark, small_dir).count()
 
 
-def test_upsert_by_key_matches_reference(spark, data_root):
+def test_upsert_by_key_matches_plain_merge(spark, data_root):
     d = os.path.join(data_root, "odd")
     got = wh_jobs.staging_upsert_by_key(spark, d, "t_merge").collect()
     target = [r.asDict() for r in price_assessments(spark, d).collect()]

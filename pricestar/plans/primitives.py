@@ -180,7 +180,7 @@ def join_lookup_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_left_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts with a dimension attribute, unmatched facts kept."""
     star = star_from(spark, data_dir)
-    return star.fact_ids().select("key", "trade_id").join(
+    return star.fact_ids(ids=("trade",)).select("key", "trade_id").join(
         star.trade.for_lookup().select("trade_id", "delivery_timeframe"), "trade_id", "left"
     ).select("key", "delivery_timeframe")
 
@@ -188,7 +188,7 @@ def join_left_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_inner_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts joined to a dimension by key, unmatched facts dropped."""
     star = star_from(spark, data_dir)
-    return star.fact_ids().select("key", "currency_id").join(
+    return star.fact_ids(ids=()).select("key", "currency_id").join(
         star.metrics.for_lookup().select("currency_id", "currency_code"), "currency_id"
     ).select("key", "currency_code")
 
@@ -198,7 +198,7 @@ def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
     star = star_from(spark, data_dir)
     cny = star.metrics.for_lookup().where(F.col("currency_code") == "CNY").select("currency_id", "currency_code")
     return (
-        star.fact_ids().select("key", "commodity_id", "currency_id")
+        star.fact_ids(ids=()).select("key", "commodity_id", "currency_id")
         .join(cny, "currency_id")
         .join(star.dim_commodity().select("commodity_id", "commodity_"), "commodity_id")
         .select("key", "commodity_", "currency_code")
@@ -222,7 +222,7 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_hidden_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grouped by two keys, showing one: labels can repeat."""
     star = star_from(spark, data_dir)
-    return reports.currency_counts(star.fact_ids(), star.metrics.for_lookup())
+    return reports.currency_counts(star.fact_ids(ids=()), star.metrics.for_lookup())
 
 
 def _mid_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pricestar.operators.dimensions import (
     surrogate_dimensions,
     time_dimension,
 )
-from pricestar.operators.facts import assemble_fact, lookup_all_ids, lookup_id, series_window_columns
+from pricestar.operators.facts import assemble_fact, lookup_id, series_window_columns
 from pricestar.functions.columns import date_key
 from pricestar.schema import (
     DIM_COMMODITY,
@@ -78,18 +78,24 @@ class Star:
         return assemble_fact(self.staging, self.logistic.for_lookup(), self.trade.for_lookup(),
                              self.metrics.for_lookup(), null_safe)
 
-    def fact_ids(self, null_safe: bool = False) -> DataFrame:
+    def fact_ids(self, null_safe: bool = False, ids: tuple[str, ...] = ("logistic", "trade")) -> DataFrame:
         """Fact rows with ids but without the series window columns.
 
         Same rows as ``fact()``; reports that only count facts use it and
-        skip the per-series shuffle.
+        skip the per-series shuffle. The currency id is always looked up,
+        since its lookup can match several rows; the delivery-context and
+        trade lookups match at most one row each, so ``ids`` may leave them
+        out when a report does not read those ids.
         """
+        specs = {"logistic": DIM_LOGISTIC, "trade": DIM_TRADE}
+        wanted = [specs[i] for i in ids] + [DIM_METRICS]
         cols = ["key", "series_key", "created_for", "released_on", "commodity_id", "location_id",
                 "assessment_mid", "assessment_mid_delta"]
-        base = self.staging.select(*cols, *sorted(set(DIM_LOGISTIC.lookup + DIM_TRADE.lookup
-                                                      + DIM_METRICS.lookup)))
-        rows = lookup_all_ids(base, self.logistic.for_lookup(), self.trade.for_lookup(),
-                              self.metrics.for_lookup(), null_safe)
+        lookups = sorted({a for spec in wanted for a in spec.lookup} - set(cols))
+        rows = self.staging.select(*cols, *lookups)
+        dims = {"dim_logistic": self.logistic, "dim_trade": self.trade, "dim_metrics": self.metrics}
+        for spec in wanted:
+            rows = lookup_id(rows, dims[spec.name].for_lookup(), spec, null_safe)
         return rows.withColumn("time_id", date_key("created_for"))
 
 
@@ -143,28 +149,28 @@ def fact_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_timeframe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     star = star_from(spark, data_dir)
-    return reports.delivery_timeframe_counts(star.fact_ids(), star.trade.for_lookup())
+    return reports.delivery_timeframe_counts(star.fact_ids(ids=("trade",)), star.trade.for_lookup())
 
 
 def trade_terms_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     star = star_from(spark, data_dir)
-    return reports.trade_terms_counts(star.fact_ids(), star.trade.for_lookup())
+    return reports.trade_terms_counts(star.fact_ids(ids=("trade",)), star.trade.for_lookup())
 
 
 def trade_terms_counts_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade-term counts when lookups count two NULL attributes as equal."""
     star = star_from(spark, data_dir)
-    return reports.trade_terms_counts(star.fact_ids(null_safe=True), star.trade.for_lookup())
+    return reports.trade_terms_counts(star.fact_ids(null_safe=True, ids=("trade",)), star.trade.for_lookup())
 
 
 def currency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     star = star_from(spark, data_dir)
-    return reports.currency_counts(star.fact_ids(), star.metrics.for_lookup())
+    return reports.currency_counts(star.fact_ids(ids=()), star.metrics.for_lookup())
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     star = star_from(spark, data_dir)
-    return reports.top_locations(star.fact_ids(), star.dim_location())
+    return reports.top_locations(star.fact_ids(ids=()), star.dim_location())
 
 
 def series_price_changes(spark: SparkSession, data_dir: str, series_key: str = DEFAULT_SERIES) -> DataFrame:
@@ -185,7 +191,7 @@ def series_price_changes(spark: SparkSession, data_dir: str, series_key: str = D
 
 def commodity_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     star = star_from(spark, data_dir)
-    return reports.commodity_volatility(star.fact_ids(), star.dim_commodity(), star.metrics.for_lookup())
+    return reports.commodity_volatility(star.fact_ids(ids=()), star.dim_commodity(), star.metrics.for_lookup())
 
 
 # -------------------------------------------------------- expected results as SQL

@@ -36,3 +36,34 @@ def test_variant_kinds(spark):
     from pricestar.operators.quality import variant_kinds
     got = {r["kind"]: r["n"] for r in variant_kinds(df, ["v"]).collect()}
     assert got == {"number": 2, "boolean": 1, "string": 1, "other": 1, "text": 1, "null": 1}
+
+
+def test_variant_kinds_match_plain_json(spark, data_root):
+    import json
+
+    d = os.path.join(data_root, "odd")
+    from pricestar.schema import SEMI_STRUCTURED
+    rows = spark.read.parquet(os.path.join(d, "price_assessments.parquet")).select(*SEMI_STRUCTURED).collect()
+
+    def kind(text):
+        if text is None:
+            return "null"
+        try:
+            v = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        except ValueError:
+            return "text"
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, (int, float)):
+            return "number"
+        if isinstance(v, str):
+            return "string"
+        return "other"
+
+    want = {}
+    for r in rows:
+        for c in SEMI_STRUCTURED:
+            k = (c, kind(r[c]))
+            want[k] = want.get(k, 0) + 1
+    got = {(r[0], r[1]): r[2] for r in jobs.variant_kind_counts(spark, d).collect()}
+    assert got == want

@@ -147,7 +147,8 @@ def versioned_series(staging: DataFrame) -> DataFrame:
     a very large number of rows from landing in one task, the order is cut
     into release-minute blocks: each row is compared with its predecessor
     inside its block, and a block's first row with the last row of the
-    previous block (a narrow per-block table windowed per series).
+    previous block (a narrow per-block table windowed per series). Version
+    numbers are assigned in the same two levels.
     """
     attrs = F.struct(*VERSION_ATTRIBUTES)
     rows = staging.where(F.col("series_key").isNotNull() & F.col("released_on").isNotNull()).select(
@@ -167,12 +168,30 @@ def versioned_series(staging: DataFrame) -> DataFrame:
     )
     marked = marked.join(blocks, "_blk")
     prev = F.when(F.col("_pos") == 1, F.col("_bprev")).otherwise(F.col("_lag"))
-    starts = marked.where(prev.isNull() | ~prev.eqNullSafe(F.col("_a")))
-    wv = Window.partitionBy("series_key").orderBy(*[c.asc_nulls_last() for c in order])
-    return starts.select(
+    starts = marked.where(prev.isNull() | ~prev.eqNullSafe(F.col("_a"))).select(
+        "_blk", "series_key", "released_on", "key", "_a"
+    )
+    # Version numbers in the same two levels: a start's position inside its
+    # block plus the number of starts in earlier blocks of the series; the
+    # next version's start is the next start in the block, else the first
+    # start of the next block that has one.
+    w_in = Window.partitionBy("_blk").orderBy(*[c.asc_nulls_last() for c in order])
+    starts = starts.withColumn("_spos", F.row_number().over(w_in)).withColumn(
+        "_snext", F.lead("released_on").over(w_in)
+    )
+    per_block = starts.groupBy("_blk").agg(
+        F.count(F.lit(1)).alias("_k"), F.min("released_on").alias("_first")
+    )
+    wsb = Window.partitionBy(F.col("_blk.series_key")).orderBy(F.col("_blk.m"))
+    per_block = per_block.select(
+        "_blk",
+        F.coalesce(F.sum("_k").over(wsb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(wsb).alias("_next_first"),
+    )
+    return starts.join(per_block, "_blk").select(
         "series_key",
-        F.row_number().over(wv).cast("int").alias("version"),
+        (F.col("_before") + F.col("_spos")).cast("int").alias("version"),
         "_a.*",
         F.col("released_on").alias("valid_from"),
-        F.lead("released_on").over(wv).alias("valid_to"),
+        F.coalesce(F.col("_snext"), F.col("_next_first")).alias("valid_to"),
     )

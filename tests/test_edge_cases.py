@@ -154,3 +154,20 @@ def test_length_limit_fails_the_build(spark):
     star = Star(staging(spark, [{"originator": "x" * 26}]))
     with pytest.raises(Exception):
         star.dim_series().collect()
+
+
+def test_versions_numbered_across_blocks(spark):
+    # A made-up series whose desk alternates on every release, over many release minutes.
+    from pricestar.operators.specs import versioned_series
+
+    rows = []
+    for day in range(1, 3):
+        for i in range(200):
+            rows.append({"key": f"v{day}{i:04d}", "originator": "A" if i % 2 else "B",
+                         "released_on": dt.datetime(2024, 1, day, 8) + dt.timedelta(seconds=13 * i)})
+    out = sorted(versioned_series(staging(spark, rows)).collect(), key=lambda r: r["version"])
+    ordered = sorted(rows, key=lambda r: (r["released_on"], r["key"]))
+    assert [r["version"] for r in out] == list(range(1, len(ordered) + 1))
+    assert [r["valid_from"] for r in out] == [r["released_on"] for r in ordered]
+    assert [r["valid_to"] for r in out] == [r["released_on"] for r in ordered[1:]] + [None]
+    assert [r["originator"] for r in out] == [r["originator"] for r in ordered]

@@ -89,7 +89,8 @@ def with_consecutive_ids(df: DataFrame, id_column: str, order_cols: list[str]) -
     return Numbered(checkpointed(numbered), total)
 
 
-def surrogate_dimensions(staging: DataFrame, specs: list[DimensionSpec]) -> dict[str, Numbered]:
+def surrogate_dimensions(staging: DataFrame, specs: list[DimensionSpec],
+                         existing: dict[str, DataFrame] | None = None) -> dict[str, Numbered]:
     """Several surrogate-key dimensions from one scan of staging.
 
     The distinct tuples of every dimension come from a single aggregation
@@ -99,6 +100,10 @@ def surrogate_dimensions(staging: DataFrame, specs: list[DimensionSpec]) -> dict
     attributes), checkpointed once and counted once per (partition,
     dimension); a tuple's id is its dimension's offset in the partition plus
     its position there, i.e. its rank within its own dimension.
+
+    With ``existing`` dimensions (by name, with their id columns), only
+    tuples they lack are returned (compared with NULLs equal), numbered
+    from each dimension's current maximum id plus one.
     """
     columns: list[str] = []
     limits: dict[str, tuple[int, str]] = {}
@@ -120,6 +125,20 @@ def surrogate_dimensions(staging: DataFrame, specs: list[DimensionSpec]) -> dict
     grouped = rows.groupingSets([spec.attributes for spec in specs], *columns).agg(
         F.grouping_id().alias("_gid")
     )
+    base = {gids[spec.name]: 0 for spec in specs}
+    if existing:
+        known = None
+        for spec in specs:
+            dim = existing[spec.name]
+            part = dim.select(
+                F.lit(gids[spec.name]).alias("_gid"),
+                F.struct(*[(F.col(c) if c in spec.attributes else F.lit(None).cast("string")).alias(c)
+                           for c in columns]).alias("_k"),
+            )
+            known = part if known is None else known.unionByName(part)
+            top = dim.agg(F.max(spec.id_column)).collect()[0][0]
+            base[gids[spec.name]] = int(top or 0)
+        grouped = grouped.withColumn("_k", F.struct(*columns)).join(known, ["_gid", "_k"], "left_anti").drop("_k")
     order = [F.asc("_gid"), *[F.asc_nulls_last(c) for c in columns]]
     fixed = checkpointed(grouped.repartitionByRange(*order).sortWithinPartitions(*order))
     tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
@@ -131,7 +150,8 @@ def surrogate_dimensions(staging: DataFrame, specs: list[DimensionSpec]) -> dict
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).collect()
     spark = staging.sparkSession
     off_df = spark.createDataFrame(
-        [(r["_pid"], r["_gid"], int(r["_off"]) - int(r["_first"])) for r in offsets], "_pid int, _gid int, _shift long"
+        [(r["_pid"], r["_gid"], base.get(r["_gid"], 0) + int(r["_off"]) - int(r["_first"])) for r in offsets],
+        "_pid int, _gid int, _shift long",
     )
     totals: dict[int, int] = {}
     for r in offsets:
@@ -214,25 +234,19 @@ def time_dimension(staging: DataFrame, date_column: str = "created_for", distinc
     )
 
 
-def append_members(existing: DataFrame, new_rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Existing members with their ids, plus tuples of ``new_rows`` the dimension lacks.
+def append_members(existing: dict[str, DataFrame], new_rows: DataFrame,
+                   specs: list[DimensionSpec]) -> dict[str, DataFrame]:
+    """Existing members with their ids, plus tuples of ``new_rows`` each dimension lacks.
 
-    Tuples are compared with NULLs equal. New members are numbered from the
-    current maximum id plus one; existing ids never change. Returns the
-    members with an ``is_new`` flag.
+    Tuples are compared with NULLs equal. New members of every dimension are
+    found and numbered in one pass over ``new_rows``, from each dimension's
+    current maximum id plus one; existing ids never change. Each result has
+    an ``is_new`` flag.
     """
-    attrs = spec.attributes
-    idc = spec.id_column
-    candidates = distinct_attributes(new_rows, spec)
-    key = F.struct(*attrs)
-    fresh = candidates.withColumn("_k", key).join(
-        existing.select(key.alias("_k")), "_k", "left_anti"
-    ).drop("_k")
-    max_id = existing.agg(F.coalesce(F.max(idc), F.lit(0)).alias("m")).collect()[0]["m"]
-    numbered = with_consecutive_ids(fresh, idc, attrs).df.withColumn(
-        idc, F.col(idc) + F.lit(int(max_id))
-    )
-    return existing.select(idc, *attrs).withColumn("is_new", F.lit(False)).unionByName(
-        numbered.withColumn("is_new", F.lit(True))
-    )
-
+    fresh = surrogate_dimensions(new_rows, specs, existing=existing)
+    return {
+        spec.name: existing[spec.name].select(spec.id_column, *spec.attributes)
+        .withColumn("is_new", F.lit(False))
+        .unionByName(fresh[spec.name].df.withColumn("is_new", F.lit(True)))
+        for spec in specs
+    }

@@ -24,7 +24,6 @@ from pricestar.operators.dimensions import (
     BROADCAST_MAX_ROWS,
     append_members,
     natural_dimensions,
-    surrogate_dimension,
     surrogate_dimensions,
 )
 from pricestar.operators.facts import assemble_fact
@@ -225,12 +224,14 @@ def member_append(wh: Warehouse, existing_staging: DataFrame, new_rows: DataFram
     wh.reset()
     parts = []
     tables = {}
+    if all(wh.exists(spec.name) for spec in SURROGATE_DIMENSIONS):
+        existing = {spec.name: wh.table(spec.name) for spec in SURROGATE_DIMENSIONS}
+    else:
+        built = surrogate_dimensions(existing_staging, SURROGATE_DIMENSIONS)
+        existing = {name: numbered.df for name, numbered in built.items()}
+    appended = append_members(existing, new_rows, SURROGATE_DIMENSIONS)
     for spec in SURROGATE_DIMENSIONS:
-        if wh.exists(spec.name):
-            existing = wh.table(spec.name)
-        else:
-            existing = surrogate_dimension(existing_staging, spec).df
-        members = checkpointed(append_members(existing, new_rows, spec))
+        members = checkpointed(appended[spec.name])
         tables[spec.name] = members.drop("is_new")
         label = spec.name.removeprefix("dim_")
         parts.append(members.select(

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricestar.operators.components import connected_components
 from pricestar.operators.dimensions import with_consecutive_ids
 from pricestar.operators.series import day_prices, with_returns
-from pricestar.session import checkpointed
 
 PAIR_SCHEMA = (
     "a int, b int, n long, sx double, sy double, sxx double, syy double, sxy double, "
@@ -126,35 +126,6 @@ def commodity_correlation(staging: DataFrame, min_dates: int = 30) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node with the smallest node id reachable from it.
-
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes. Labels are
-    checkpointed every round so the plan stays short however many rounds
-    the graph needs.
-    """
-    both = checkpointed(edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct())
-    labels = checkpointed(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = checkpointed(updated)
-        if changed == 0:
-            break
-    size = Window.partitionBy("label")
-    return labels.select(
-        "node", F.col("label").alias("component"), F.count(F.lit(1)).over(size).alias("component_size")
-    )
-
-
 def correlation_components(correlations: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Commodities grouped into clusters joined by correlations of at least ``threshold``."""
     nodes = correlations.select(F.col("commodity_a").alias("node")).unionByName(

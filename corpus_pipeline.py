@@ -36,8 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    vocabulary = bpe.read_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return bpe.encode(docs, bpe.read_vocabulary(), decoded=True).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from pricestar.llm.textbatch import distinct_words, slices, text_buffer
 
 #: Bytes of text whose distinct words are encoded together.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 _NO_RANK = np.iinfo(np.int64).max
 
@@ -48,9 +48,6 @@ class WordBpe:
         self.special = special
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
-        self.tokens = np.full(max(*vocabulary.values(), *special.values(), 0) + 1, "", object)
-        for token, number in (vocabulary | special).items():
-            self.tokens[number] = token
         suffix = model["end_of_word_suffix"] or ""
         alphabet = _byte_alphabet()
         self.characters = {c: b for b, c in enumerate(alphabet)}
@@ -60,7 +57,7 @@ class WordBpe:
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         left, right, merged = (np.array([vocabulary[x] for x in side], np.int64) for side in ([a for a, _ in pairs], [b for _, b in pairs], [a + b for a, b in pairs]))
         rank = np.arange(len(pairs))
-        first_use = np.full(len(self.tokens), _NO_RANK)
+        first_use = np.full(max(vocabulary.values()) + 1, _NO_RANK)
         np.minimum.at(first_use, left, rank)
         np.minimum.at(first_use, right, rank)
         keys = left << 32 | right
@@ -182,49 +179,69 @@ def _loaded(definition: str) -> WordBpe:
     return WordBpe(definition)
 
 
+@lru_cache(maxsize=2)
+def token_strings(definition: str) -> np.ndarray:
+    """The string of each token id."""
+    spec = json.loads(definition)
+    numbers = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    tokens = np.full(max(numbers.values(), default=0) + 1, "", object)
+    for token, number in numbers.items():
+        tokens[number] = token
+    return tokens
+
+
 def read_vocabulary(path: str | None = None) -> str:
     """The text of a tokenizer file, by default the word-level one in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         return file.read()
 
 
-def encode(documents: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Token ids of every text: (id, token_ids). A null or empty text has no tokens; repeated rows stay repeated."""
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    model = _loaded(vocabulary)
+    for part in (p for batch in batches for p in slices(batch, "text", SLICE_BYTES)):
+        ids, offsets = model.encode(part.column("text"))
+        yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(offsets.astype(np.int32), ids)], ["id", "token_ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    tokens = token_strings(vocabulary)
+    for batch in batches:
+        lists = batch.column("token_ids")
+        ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy()).tolist()
+        texts = [" ".join(tokens[ids[start:end]]) for start, end in zip([0, *ends], ends, strict=False)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+
+
+def encode(documents: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", decoded: bool = False) -> DataFrame:
+    """Token ids of every text: (id, token_ids), and with `decoded` also the text they decode to.
+
+    A null or empty text has no tokens; repeated rows stay repeated.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _loaded(shared.value)
-        for part in (p for batch in batches for p in slices(batch, "text", SLICE_BYTES)):
-            ids, offsets = model.encode(part.column("text"))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(offsets.astype(np.int32), ids)], ["id", "token_ids"])
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _encoded(batches, shared.value)
+        return _decoded(found, shared.value) if decoded else found
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encoded, f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_column)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, token_ids array<int>" + ", decoded string" * decoded
+    return rows.mapInArrow(mapped, schema).withColumnRenamed("id", id_column)
 
 
-def decode(encoded: DataFrame, vocabulary: str, ids_column: str = "token_ids") -> DataFrame:
-    """Adds `decoded`, the tokens joined by spaces as the tokenizers library does for a file without a decoder.
+def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
+    """Adds `decoded` to rows with `token_ids`: the tokens joined by spaces, as the tokenizers library does for a file without a decoder.
 
     A null or empty list gives an empty text. An older column of that name is replaced.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     rows = encoded.drop("decoded")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + ", decoded string"
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _loaded(shared.value).tokens.tolist()
-        for batch in batches:
-            texts = [" ".join(map(tokens.__getitem__, ids or ())) for ids in batch.column(ids_column).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
-
-    return rows.mapInArrow(decoded, schema)
+    return rows.mapInArrow(lambda batches: _decoded(batches, shared.value), schema)
 
 
 def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    round_trip = decode(encode(documents, vocabulary), vocabulary)
-    return round_trip.select(
+    return encode(documents, vocabulary, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),

@@ -23,7 +23,7 @@ TRAINING_ROWS = 3000
 #: Added to every piece's count.
 SMOOTHING = 0.1
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 UNDETERMINED = "und"
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from pricestar.llm.pieces import Pieces, Trie, cut_words, loaded
 from pricestar.llm.textbatch import slices
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def piece_scores(pieces: Pieces) -> np.ndarray:

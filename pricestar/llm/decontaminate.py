@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from pricestar.llm.joins import side
 from pricestar.session import checkpointed
 
 #: Words in a window; an item with fewer words is one window.
@@ -18,9 +19,6 @@ WINDOW = 10
 #: The window's rarest terms whose lists are intersected before the exact check.
 ANCHORS = 2
 
-#: Benchmark-sized tables of up to so many rows are broadcast; larger ones are joined by shuffles.
-BROADCAST_ROWS = 500_000
-
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -30,12 +28,6 @@ def words(text: Column) -> Column:
     return F.filter(parts, lambda word: word != "")
 
 
-def small(table: DataFrame) -> DataFrame:
-    """The materialised table, marked for broadcast if its counted rows allow it."""
-    table = checkpointed(table)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def benchmark_windows(benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
     """(window, terms, items): the distinct word windows of the items and the ids of the items that have them."""
     items = benchmark.select(F.col("item_id"), words(F.col("text")).alias("words")).where(F.size("words") > 0)
@@ -53,22 +45,22 @@ def postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
 def occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """(doc_id, start, window, length): every place where all of a window's words follow each other."""
     placed = windows.select("window", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    vocabulary = small(placed.select("term").distinct())
-    frequency = small(postings(documents, vocabulary).groupBy("term").count())
+    vocabulary = side(placed.select("term").distinct())
+    frequency = side(postings(documents, vocabulary).groupBy("term").count())
     # A window with a term that the corpus lacks can't occur.
     ranked = placed.join(frequency, "term").groupBy("window", "length").agg(
         F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("ranked")).where(F.size("ranked") == F.col("length"))
-    anchors = small(ranked.select(
+    anchors = side(ranked.select(
         "window", F.least("length", F.lit(ANCHORS)).alias("wanted"), F.explode(F.slice("ranked", 1, ANCHORS)).alias("anchor"),
     ).select("window", "wanted", "anchor.term", "anchor.offset"))
-    index = checkpointed(postings(documents, small(anchors.select("term").distinct())))
+    index = checkpointed(postings(documents, side(anchors.select("term").distinct())))
     shifted = index.join(anchors, "term").select("doc_id", (F.col("position") - F.col("offset")).alias("start"), "window", "wanted")
     candidates = checkpointed(
         shifted.where("start >= 0").groupBy("doc_id", "start", "window", "wanted").count().where("count = wanted").select("doc_id", "start", "window"))
 
-    expected = candidates.join(small(placed), "window").select(
+    expected = candidates.join(side(placed), "window").select(
         "doc_id", "start", "window", "length", (F.col("start") + F.col("offset")).alias("position"), "term")
-    texts = documents.join(small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
+    texts = documents.join(side(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
     found = postings(texts, vocabulary).join(expected, ["doc_id", "position", "term"])
     return found.groupBy("doc_id", "start", "window", "length").count().where("count = length").drop("count")
 
@@ -83,10 +75,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = checkpointed(occurrences(documents, windows))
     hits = found.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position")).distinct()
     hits = hits.groupBy("doc_id").agg(F.count("*").alias("n_hit"), F.sort_array(F.collect_list("position")).alias("positions"))
-    items = found.select("doc_id", "window").distinct().join(small(windows.select("window", F.explode("items").alias("item"))), "window")
+    items = found.select("doc_id", "window").distinct().join(side(windows.select("window", F.explode("items").alias("item"))), "window")
     items = items.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items"))
     counts = documents.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
-    return counts.join(small(hits.join(items, "doc_id")), "doc_id", "left")
+    return counts.join(side(hits.join(items, "doc_id")), "doc_id", "left")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -105,5 +97,5 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs, with all their columns."""
     windows = checkpointed(benchmark_windows(benchmark))
-    found = small(occurrences(documents.select("doc_id", "text"), windows).select("doc_id").distinct())
+    found = side(occurrences(documents.select("doc_id", "text"), windows).select("doc_id").distinct())
     return documents.join(found, "doc_id", "left_anti")

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from pricestar.llm.joins import side
 from pricestar.llm.textbatch import Words, ngrams, slices
 from pricestar.operators.components import smallest_reachable
 from pricestar.session import checkpointed
@@ -39,9 +40,6 @@ LEAST_COMMON = 27
 #: Shingles that one task compares at once.
 CELL_SHINGLES = 500_000
 
-#: Tables of up to so many document ids are broadcast.
-BROADCAST_ROWS = 500_000
-
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; none if it has no word, one if it has fewer than five."""
@@ -152,9 +150,7 @@ def links(documents: DataFrame, sets: DataFrame) -> DataFrame:
         F.col("weight") < CELL_SHINGLES, F.struct(F.lit(None).cast(members.schema["family"].dataType).alias("family"), F.pmod(F.xxhash64("family"), F.lit(buckets)).alias("part"), F.lit(0).cast("long").alias("guests")),
     ).otherwise(F.struct("family", cell.alias("part"), F.lit(0).cast("long").alias("guests"))).alias("cell")))
 
-    wanted = placed.select("doc_id", "cell")
-    few = placed.count() <= BROADCAST_ROWS
-    texts = checkpointed(_with_shingles(documents.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id")))
+    texts = checkpointed(_with_shingles(documents.select("doc_id", "text").join(side(placed.select("doc_id", "cell")), "doc_id")))
     split = placed.where(F.col("weight") >= CELL_SHINGLES)
     if split.isEmpty():
         return confirmed_links(texts)
@@ -204,5 +200,4 @@ def groups(documents: DataFrame) -> DataFrame:
 
 def keep_first(documents: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id, with all its columns."""
-    copies = checkpointed(groups(documents).where("NOT kept").select("doc_id"))
-    return documents.join(F.broadcast(copies) if copies.count() <= BROADCAST_ROWS else copies, "doc_id", "left_anti")
+    return documents.join(side(groups(documents).where("NOT kept").select("doc_id")), "doc_id", "left_anti")

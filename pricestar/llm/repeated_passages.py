@@ -15,17 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from pricestar.llm.textbatch import Words, mix, ngrams, random_words, slices, text_of_bytes
+from pricestar.llm.joins import side
+from pricestar.llm.textbatch import Words, mix, ngrams, random_words, slices, without_ranges
 from pricestar.session import checkpointed
 
 #: Words in a window; shorter repeats stay.
 WINDOW = 50
 
-#: Tables of up to so many document ids are broadcast.
-BROADCAST_ROWS = 500_000
-
 #: After more rounds, symbols depend on so many words around them that windows have none of their own.
 ROUNDS = 4
 
@@ -158,24 +156,23 @@ def window_hashes(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", "ranges").mapInArrow(hashed, f"one long, two long, doc_id {kind}, at int")
 
 
-def _small(ids: DataFrame) -> DataFrame:
-    ids = checkpointed(ids)
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-
-
 def repeats(documents: DataFrame) -> DataFrame:
-    """(doc_id, whole, starts): texts that an earlier document equals, or the starts of windows that an earlier one has."""
+    """(doc_id, whole, ranges): texts that an earlier document equals, or the starts of windows that an earlier one has."""
     texts = checkpointed(described(documents))
     first = texts.groupBy("text_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = _small(texts.select("doc_id", "text_id").join(first, "text_id").where("doc_id > first").select("doc_id"))
+    copies = side(texts.select("doc_id", "text_id").join(first, "text_id").where("doc_id > first").select("doc_id"))
     places = texts.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("places").alias("place")).select("doc_id", "place.*")
-    shared = places.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("symbol")
-    ranges = checkpointed(places.join(shared, "symbol").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    suspects = documents.select("doc_id", "text").join(F.broadcast(ranges) if ranges.count() <= BROADCAST_ROWS // 10 else ranges, "doc_id")
-    windows = checkpointed(window_hashes(suspects))
+    shared = side(places.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("symbol"))
+    suspect = places.join(shared, "symbol").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    windows = checkpointed(window_hashes(documents.select("doc_id", "text").join(side(suspect, F.size("ranges")), "doc_id")))
     earliest = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    later = windows.join(earliest, ["one", "two"]).where("doc_id > first").groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
-    return later.select("doc_id", F.lit(False).alias("whole"), "starts").unionByName(copies.select("doc_id", F.lit(True).alias("whole"), F.array().cast("array<int>").alias("starts")))
+    later = windows.join(earliest, ["one", "two"]).where("doc_id > first").select("doc_id", "at").distinct()
+    # Starts that follow each other keep their distance to their place in the list.
+    run = F.col("at") - F.row_number().over(Window.partitionBy("doc_id").orderBy("at"))
+    runs = later.withColumn("run", run).groupBy("doc_id", "run").agg(F.min("at").alias("start"), F.max("at").alias("end"))
+    parts = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return parts.select("doc_id", F.lit(False).alias("whole"), "ranges").unionByName(
+        copies.select("doc_id", F.lit(True).alias("whole"), F.array().cast("array<struct<start: int, end: int>>").alias("ranges")))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -183,22 +180,24 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     The white space after a removed word goes with it. Null stays null, with no words. Ids must be distinct.
     """
-    rows = documents.select("doc_id", "text").join(checkpointed(repeats(documents)), "doc_id", "left")
+    rows = documents.select("doc_id", "text").join(side(repeats(documents), F.size("ranges") + 1), "doc_id", "left")
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
             column = part.column("text")
             words = Words(column)
-            starts = part.column("starts")
-            count = starts.value_lengths().fill_null(0).to_numpy()
-            begin = starts.flatten().to_numpy() + np.repeat(words.first[:-1], count)
+            ranges = part.column("ranges")
+            before = np.repeat(words.first[:-1], ranges.value_lengths().fill_null(0).to_numpy())
+            start, end = (ranges.flatten().field(k).to_numpy() for k in ("start", "end"))
             depth = np.zeros(len(words) + 1, np.int64)
-            np.add.at(depth, begin, 1)
-            np.add.at(depth, begin + WINDOW, -1)
+            np.add.at(depth, before + start, 1)
+            np.add.at(depth, before + end + WINDOW, -1)
             gone = np.cumsum(depth)[:-1] > 0
             gone |= np.repeat(part.column("whole").fill_null(False).to_numpy(zero_copy_only=False), words.per_text)
             total = np.concatenate([[0], np.cumsum(gone)])
-            texts = text_of_bytes(words.data, words.offsets, words.start[gone], np.minimum(np.append(words.start[1:], len(words.data)), words.offsets[1:][np.repeat(np.arange(len(column)), words.per_text)])[gone], column.is_null())
+            text_end = np.repeat(words.offsets[1:], words.per_text)
+            next_word = np.minimum(np.append(words.start[1:], len(words.data))[: len(words)], text_end)
+            texts = without_ranges(column, words.start[gone], next_word[gone])
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), texts, pa.array(words.per_text), pa.array(np.diff(total[words.first]))], ["doc_id", "text", "n_words", "n_removed"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()

@@ -56,15 +56,16 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]] if len(offsets) else data[:0], offsets - offsets[0]
 
 
-def text_of_bytes(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, end: np.ndarray, null: pa.Array) -> pa.Array:
-    """The texts in a byte buffer without the given byte ranges, which must be in order and apart."""
+def without_ranges(column: pa.Array, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The texts without the given ranges of the column's bytes, which must be in order and apart. Null stays null."""
+    data, offsets = text_buffer(column)
     edge = np.zeros(len(data) + 1, np.int8)
     np.add.at(edge, start, 1)
     np.add.at(edge, end, -1)
     keep = np.cumsum(edge[:-1], dtype=np.int8) == 0
     offsets = np.concatenate([[0], np.cumsum(keep)])[offsets]
-    texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(data[keep].tobytes()))
-    return pc.if_else(null, pa.scalar(None, pa.large_string()), texts).cast(pa.string())
+    texts = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(data[keep].tobytes()))
+    return pc.if_else(column.is_null(), pa.scalar(None, pa.large_string()), texts).cast(pa.string())
 
 
 def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

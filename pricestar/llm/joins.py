@@ -1,8 +1,10 @@
-"""Join sides that are broadcast only if they are known to be small."""
+"""Join sides that are broadcast only if they are known to be small, and the disk that finished steps hold."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import gc
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pricestar.session import checkpointed
 
@@ -18,3 +20,12 @@ def side(table: DataFrame, values: Column | None = None, limit: int = BROADCAST_
     table = checkpointed(table)
     size = table.select(F.sum(values) if values is not None else F.count("*")).first()[0] or 0
     return F.broadcast(table) if size <= limit else table
+
+
+def free_disk(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files and checkpoints of steps that nothing refers to any more.
+
+    Spark does so only after the driver's garbage is collected; with a large heap that can be after the job's end.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pricestar.llm.joins import side
+from pricestar.llm.joins import free_disk, side
 from pricestar.llm.textbatch import Words, mix, ngrams, random_words, slices, without_ranges
 from pricestar.session import checkpointed
 
@@ -156,15 +156,22 @@ def window_hashes(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", "ranges").mapInArrow(hashed, f"one long, two long, doc_id {kind}, at int")
 
 
-def repeats(documents: DataFrame) -> DataFrame:
-    """(doc_id, whole, ranges): texts that an earlier document equals, or the starts of windows that an earlier one has."""
+def suspect_ranges(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(doc_id) of texts that an earlier document equals; for the others, (doc_id, ranges) of windows whose symbol another one has."""
     texts = checkpointed(described(documents))
     first = texts.groupBy("text_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = side(texts.select("doc_id", "text_id").join(first, "text_id").where("doc_id > first").select("doc_id"))
     places = texts.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("places").alias("place")).select("doc_id", "place.*")
-    shared = side(places.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("symbol"))
-    suspect = places.join(shared, "symbol").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    windows = checkpointed(window_hashes(documents.select("doc_id", "text").join(side(suspect, F.size("ranges")), "doc_id")))
+    shared = places.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("symbol")
+    return copies, checkpointed(places.join(shared, "symbol").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+
+
+def repeats(documents: DataFrame) -> DataFrame:
+    """(doc_id, whole, ranges): texts that an earlier document equals, or the starts of windows that an earlier one has."""
+    copies, ranges = suspect_ranges(documents)
+    free_disk(documents.sparkSession)
+    windows = checkpointed(window_hashes(documents.select("doc_id", "text").join(ranges, "doc_id")))
+    free_disk(documents.sparkSession)
     earliest = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     later = windows.join(earliest, ["one", "two"]).where("doc_id > first").select("doc_id", "at").distinct()
     # Starts that follow each other keep their distance to their place in the list.
@@ -180,7 +187,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     The white space after a removed word goes with it. Null stays null, with no words. Ids must be distinct.
     """
-    rows = documents.select("doc_id", "text").join(side(repeats(documents), F.size("ranges") + 1), "doc_id", "left")
+    rows = documents.select("doc_id", "text").join(checkpointed(repeats(documents)), "doc_id", "left")
+    free_disk(documents.sparkSession)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):

@@ -113,11 +113,13 @@ def desk_activity(staging: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ sketches
 
-def approx_distinct_series(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct series per commodity (relative error ``rsd``)."""
-    return staging.groupBy("commodity_id").agg(
-        F.approx_count_distinct("series_key", rsd).cast("long").alias("n_series")
-    )
+def approx_distinct_series(staging: DataFrame) -> DataFrame:
+    """Distinct series per commodity, counted exactly.
+
+    There are few (commodity, series) pairs, and they are reduced map-side; a
+    sketch would save nothing and be wrong by a whole series for small groups.
+    """
+    return staging.groupBy("commodity_id").agg(F.countDistinct("series_key").alias("n_series"))
 
 
 def approx_quantiles(staging: DataFrame, by: list[str], value: Column, probs: list[float],

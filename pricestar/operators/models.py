@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricestar.operators.dimensions import BROADCAST_MAX_ROWS
 from pricestar.operators.series import day_prices, with_returns
+from pricestar.session import checkpointed
 
 
 # ------------------------------------------------------------ forecasting
@@ -119,7 +120,8 @@ def monthly_return_vectors(staging: DataFrame) -> DataFrame:
         return rets.select("series_key", F.lit(None).alias("features"), F.lit(0).alias("n_months"))
     n_months = (bounds["hi"].year - bounds["lo"].year) * 12 + bounds["hi"].month - bounds["lo"].month + 1
     per = Window.partitionBy("series_key")
-    z = (F.col("ret") - F.avg("ret").over(per)) / F.stddev_samp("ret").over(per)
+    # A constant price has no spread; its returns count as zero.
+    z = F.try_divide(F.col("ret") - F.avg("ret").over(per) , F.stddev_samp("ret").over(per))
     rets = rets.withColumn("_z", F.coalesce(z, F.lit(0.0))).withColumn(
         "_i", F.months_between("_m", F.lit(bounds["lo"])).cast("int")
     )
@@ -132,21 +134,29 @@ def monthly_return_vectors(staging: DataFrame) -> DataFrame:
 
 
 def cluster_series(staging: DataFrame, k: int = 8, min_months: int = 6, seed: int = 7) -> DataFrame:
-    """Cluster series by the shape of their monthly return histories with k-means."""
-    vectors = monthly_return_vectors(staging).where(F.col("n_months") >= min_months).cache()
-    n = vectors.count()
+    """Cluster series by the shape of their monthly return histories with k-means.
+
+    Centres are fitted on series with at least ``min_months`` returns; others
+    get the nearest centre too. A series without any return has no cluster.
+    """
+    every = staging.where(F.col("series_key").isNotNull()).select("series_key").distinct()
+    vectors = monthly_return_vectors(staging)
+    fitted = vectors.where(F.col("n_months") >= min_months).cache()
+    n = fitted.count()
     if n == 0:
-        vectors.unpersist()
-        return vectors.select("series_key", F.lit(None).cast("int").alias("cluster"), "n_months",
-                              F.lit(None).cast("double").alias("distance"))
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+        fitted.unpersist()
+        return every.join(vectors.select("series_key", "n_months"), "series_key", "left").select(
+            "series_key", F.lit(None).cast("int").alias("cluster"), F.coalesce("n_months", F.lit(0)).cast("int").alias("n_months"),
+            F.lit(None).cast("double").alias("distance"))
+    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(fitted)
+    fitted.unpersist()
     centers = model.clusterCenters()
     spark = staging.sparkSession
     center_df = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(centers)],
                                       "cluster int, center array<double>")
     out = model.transform(vectors).join(F.broadcast(center_df), "cluster")
     diff = F.zip_with(vector_to_array("features"), F.col("center"), lambda a, b: (a - b) * (a - b))
-    return out.select(
-        "series_key", F.col("cluster").cast("int"), F.col("n_months").cast("int"),
-        F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v)).alias("distance"),
-    )
+    placed = checkpointed(out.select(
+        "series_key", "cluster", "n_months", F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v)).alias("distance")))
+    return every.join(placed, "series_key", "left").select(
+        "series_key", F.col("cluster").cast("int"), F.coalesce("n_months", F.lit(0)).cast("int").alias("n_months"), "distance")

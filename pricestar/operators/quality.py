@@ -96,8 +96,13 @@ def key_conflicts(named_dims: list[tuple[str, str, DataFrame]]) -> DataFrame:
 
 
 def row_fingerprint(cols: list[str]) -> F.Column:
-    """Two independent 64- and 32-bit hashes of the whole row (NULLs hash alike)."""
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
+    """Two independent 64- and 32-bit hashes of the whole row.
+
+    Spark's hashes skip NULLs, so which columns are NULL is hashed too: a
+    value moved to a neighbouring column changes the fingerprint.
+    """
+    absent = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols])
+    return F.struct(F.xxhash64(*cols, absent).alias("h1"), F.hash(*cols, absent).alias("h2"))
 
 
 def duplicate_rows(staging: DataFrame) -> DataFrame:

@@ -284,8 +284,9 @@ def sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows sorted by two keys, the second not shown."""
-    pa = price_assessments(spark, data_dir).where(F.col("series_key") == DEFAULT_SERIES)
-    return pa.orderBy(F.asc_nulls_last("created_for"), F.asc_nulls_last("released_on"), F.asc("key")).select(
+    pa = price_assessments(spark, data_dir)
+    order = [F.asc_nulls_last(c) for c in ("created_for", "released_on", "key", "assessment_mid")]
+    return pa.orderBy(*order).select(
         "created_for", "assessment_mid"
     )
 
@@ -441,8 +442,8 @@ SERIES_RECENCY_RANK_SQL = STAR_CTES_SQL + " SELECT key, series_key, currency_id,
 SERIES_PREVIOUS_VALUE_SQL = STAR_CTES_SQL + " SELECT key, series_key, rn_in_series, prev_mid FROM fact"
 SERIES_CHANGE_SQL = STAR_CTES_SQL + " SELECT key, series_key, rn_in_series, mid_change FROM fact"
 SORT_DESC_SQL = GROUP_COUNT_SQL + " ORDER BY cnt DESC, trade_terms NULLS LAST"
-SORT_MULTI_KEY_SQL = (f"SELECT created_for, assessment_mid FROM price_assessments WHERE series_key = '{DEFAULT_SERIES}' "
-                      "ORDER BY created_for NULLS LAST, released_on NULLS LAST, key")
+SORT_MULTI_KEY_SQL = ("SELECT created_for, assessment_mid FROM price_assessments "
+                      "ORDER BY created_for NULLS LAST, released_on NULLS LAST, key, assessment_mid NULLS LAST")
 TOP_K_SQL = GROUP_COUNT_SQL + " ORDER BY cnt DESC, trade_terms NULLS LAST LIMIT 10"
 CAST_VARCHAR_SQL = ("SELECT key, series_key, originator, price_item_type, publish_status, frequency "
                     "FROM price_assessments")

@@ -8,8 +8,7 @@ compare.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from pricestar.operators.dimensions import (
 from pricestar.operators.facts import assemble_fact, lookup_id, series_window_columns
 from pricestar.functions.columns import date_key
 from pricestar.schema import (
+    DimensionSpec,
     DIM_COMMODITY,
     DIM_LOCATION,
     DIM_LOGISTIC,
@@ -46,21 +46,26 @@ class Star:
 
     staging: DataFrame
 
-    @cached_property
-    def _surrogates(self) -> dict[str, Numbered]:
-        return surrogate_dimensions(self.staging, [DIM_LOGISTIC, DIM_TRADE, DIM_METRICS])
+    _numbered: dict[str, Numbered] = field(default_factory=dict)
 
-    @cached_property
+    def surrogates(self, *specs: DimensionSpec) -> list[Numbered]:
+        """The given dimensions; those not built yet are numbered in one pass, others are left alone."""
+        missing = [spec for spec in specs if spec.name not in self._numbered]
+        if missing:
+            self._numbered |= surrogate_dimensions(self.staging, missing)
+        return [self._numbered[spec.name] for spec in specs]
+
+    @property
     def logistic(self) -> Numbered:
-        return self._surrogates[DIM_LOGISTIC.name]
+        return self.surrogates(DIM_LOGISTIC)[0]
 
-    @cached_property
+    @property
     def trade(self) -> Numbered:
-        return self._surrogates[DIM_TRADE.name]
+        return self.surrogates(DIM_TRADE)[0]
 
-    @cached_property
+    @property
     def metrics(self) -> Numbered:
-        return self._surrogates[DIM_METRICS.name]
+        return self.surrogates(DIM_METRICS)[0]
 
     def dim_time(self) -> DataFrame:
         return time_dimension(self.staging)
@@ -75,8 +80,8 @@ class Star:
         return natural_dimension(self.staging, DIM_LOCATION)
 
     def fact(self, null_safe: bool = False) -> DataFrame:
-        return assemble_fact(self.staging, self.logistic.for_lookup(), self.trade.for_lookup(),
-                             self.metrics.for_lookup(), null_safe)
+        dims = self.surrogates(DIM_LOGISTIC, DIM_TRADE, DIM_METRICS)
+        return assemble_fact(self.staging, *(dim.for_lookup() for dim in dims), null_safe)
 
     def fact_ids(self, null_safe: bool = False, ids: tuple[str, ...] = ("logistic", "trade")) -> DataFrame:
         """Fact rows with ids but without the series window columns.
@@ -93,9 +98,8 @@ class Star:
                 "assessment_mid", "assessment_mid_delta"]
         lookups = sorted({a for spec in wanted for a in spec.lookup} - set(cols))
         rows = self.staging.select(*cols, *lookups)
-        dims = {"dim_logistic": self.logistic, "dim_trade": self.trade, "dim_metrics": self.metrics}
-        for spec in wanted:
-            rows = lookup_id(rows, dims[spec.name].for_lookup(), spec, null_safe)
+        for spec, dim in zip(wanted, self.surrogates(*wanted)):
+            rows = lookup_id(rows, dim.for_lookup(), spec, null_safe)
         return rows.withColumn("time_id", date_key("created_for"))
 
 

@@ -88,11 +88,36 @@ class Warehouse:
         return versioned
 
     def publish(self, versions: dict[str, str], staging: bool = False) -> None:
-        """Point each published name at its new version, then drop older versions."""
-        for table, versioned in versions.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table, staging)} AS SELECT * FROM {versioned}")
+        """Point each published name at its new version, then drop older versions.
+
+        If one name can't be moved, those already moved go back to their earlier version.
+        """
+        earlier = {table: self._published_version(table, staging) for table in versions}
+        moved = []
+        try:
+            for table, versioned in versions.items():
+                self._point(table, versioned, staging)
+                moved.append(table)
+        except Exception:
+            for table in moved:
+                self._point(table, earlier[table], staging)
+            raise
         self._drop_old_versions(versions, staging)
 
+    def _published_version(self, table: str, staging: bool) -> str | None:
+        """The versioned table behind a published name; None if nothing is published."""
+        if not self.exists(table, staging):
+            return None
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table, staging)}").where("col_name = 'View Text'").first()
+        return details["data_type"].rpartition(" FROM ")[2] if details else None
+
+    def _point(self, table: str, versioned: str | None, staging: bool) -> None:
+        """Make a published name show a version, or nothing."""
+        if versioned is None:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.name(table, staging)}")
+        else:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table, staging)} AS SELECT * FROM {versioned}")
+
     def _drop_old_versions(self, keep: dict[str, str], staging: bool) -> None:
         """Drop every version of the given tables except the one kept for each."""
         ns = self.staging_ns if staging else self.namespace
@@ -256,10 +281,8 @@ def stage_external(wh: Warehouse, path: str) -> DataFrame:
     catalog entry and never the files it points at.
     """
     wh.reset()
-    name = wh.name(STAGING_TABLE, staging=True)
-    wh.spark.sql(f"DROP VIEW IF EXISTS {name}")
-    wh.spark.sql(f"DROP TABLE IF EXISTS {name}")
-    wh.spark.catalog.createTable(name, path=path, source="parquet")
+    wh.drop(STAGING_TABLE, staging=True)  # a stopped build may have left its entry
+    wh.spark.catalog.createTable(wh.name(STAGING_TABLE, staging=True), path=path, source="parquet")
     return wh.table(STAGING_TABLE, staging=True)
 
 

@@ -34,9 +34,10 @@ from pricestar.session import checkpointed
 
 N_FIELDS = len(STAGING_COLUMNS)
 
-# One field: a quoted run (doubled quotes allowed) or unquoted text without
-# commas or quotes, each followed by a comma or the end of the line.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)(?=,|$)'
+# One field after its comma: a quoted run (doubled quotes allowed) or unquoted
+# text without commas or quotes, up to the next comma or the end of the line.
+# Possessive repeats keep the matcher's stack flat on fields of any length.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)(?=,|$)'
 
 NULL_TOKENS = ["", "NULL", "null"]
 
@@ -64,8 +65,8 @@ def _kind(dtype: T.DataType) -> str:
 
 
 def split_fields(line: Column) -> Column:
-    """Raw field texts of a CSV line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    """Raw field texts of a CSV line, quotes still on. A comma is put before the line, so that every field has one."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def _covers_line(fields: Column, line: Column) -> Column:

@@ -121,5 +121,6 @@ def test_clustering_assigns_each_series_once(spark, small_dir):
     out = jobs.series_clustering(spark, small_dir).collect()
     keys = [r["series_key"] for r in out]
     assert len(keys) == len(set(keys)) and len(keys) > 0
-    assert all(r["cluster"] is not None and r["distance"] >= 0 for r in out)
-    assert not any(math.isnan(r["distance"]) for r in out)
+    placed = [r for r in out if r["n_months"] > 0]
+    assert placed and all(r["cluster"] is not None and r["distance"] >= 0 for r in placed)
+    assert not any(math.isnan(r["distance"]) for r in placed)

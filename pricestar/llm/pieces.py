@@ -71,7 +71,7 @@ class Trie:
         order = pc.sort_indices(words).to_numpy()
         data, offsets = text_buffer(words.take(pa.array(order)))
         length = np.diff(offsets) + 1
-        width = int(length.max(initial=0)) + 1
+        width = int(length.max(initial=1)) + 1
         text = np.zeros((len(words), width), np.uint8)
         text[:, 1] = 0x20
         place = np.arange(len(data)) - np.repeat(offsets[:-1], length - 1)

@@ -8,6 +8,7 @@ Everything is built-in Spark expressions, linear in the text but for one sort of
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -24,12 +25,7 @@ def _text(column: str) -> Column:
 
 def words(column: str = "text") -> Column:
     """The white-space separated words of a text; none for null."""
-    return F.filter(F.split(_text(column), SPACE), lambda word: word != "")
-
-
-def word_chars(column: str = "text") -> Column:
-    """Characters of a text that are in words."""
-    return F.length(F.regexp_replace(_text(column), SPACE, "")).cast("long")
+    return F.array_remove(F.split(_text(column), SPACE), "")
 
 
 def characters(pattern: str, column: str = "text") -> Column:
@@ -37,46 +33,51 @@ def characters(pattern: str, column: str = "text") -> Column:
     return (F.octet_length(_text(column)) - F.octet_length(F.regexp_replace(_text(column), pattern, ""))).cast("long")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def duplicate_lines(column: str = "text") -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(_text(column), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0].cast("long")
+    return bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
-def repeated_words(column: str = "text") -> Column:
-    """Words in three-word windows that occur at least twice in the text."""
+def repeated_words(words: Column) -> Column:
+    """Words in three-word windows that occur at least twice."""
 
-    def following(values: Column, step: int) -> Column:
-        return F.slice(values, F.lit(1 + step), F.greatest(F.size(values) - step, F.lit(0)))
-
-    def joined(left: Column, right: Column) -> Column:
-        return F.concat(left, F.lit(" "), right)
+    def following(values: Column) -> Column:
+        return F.slice(values, F.lit(2), F.greatest(F.size(values) - 1, F.lit(0)))
 
     def covered(windows: Column) -> Column:
         placed = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at"))))
-        pairs = F.transform(F.array(placed), lambda x: F.zip_with(
-            x, following(x, 1), lambda a, b: F.when(a["window"] == b["window"], F.array(a["at"], b["at"]))))[0]
+        pairs = bound(placed, lambda x: F.zip_with(x, following(x), lambda a, b: F.when(a["window"] == b["window"], F.array(a["at"], b["at"]))))
         repeated = F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))
         return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.array(at, at + 1, at + 2)))))
 
-    # Each step is bound to a lambda's variable so that it is computed once.
-    pairs = F.transform(F.array(words(column)), lambda x: F.zip_with(F.zip_with(x, following(x, 1), joined), following(x, 2), joined))[0]
-    windows = F.filter(pairs, lambda window: window.isNotNull())
-    return F.transform(F.array(windows), lambda x: F.when(F.size(F.array_distinct(x)) == F.size(x), 0).otherwise(covered(x)))[0].cast("long")
+    windows = F.transform(
+        F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
+        lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1), F.lit(" "), F.get(words, at + 2)))
+    return bound(windows, lambda x: F.when(F.size(F.array_distinct(x)) == F.size(x), 0).otherwise(covered(x))).cast("long")
 
 
-#: What the rules measure. A measure is computed only for documents that reach a rule which needs it.
+#: What the rules measure of a text's column and its words. A measure that one rule needs is computed only for
+#: documents that reach this rule.
 MEASURES = {
-    "n_words": lambda column: F.size(words(column)).cast("long"),
-    "word_chars": word_chars,
-    "n_symbols": lambda column: characters(r"[#*$%&|<>]+", column),
-    "n_dup_lines": duplicate_lines,
-    "n_repeat_words": repeated_words,
-    "n_capitals": lambda column: characters("[A-Z]+", column),
-    "n_exclamations": lambda column: characters("[!]+", column),
-    "n_lines": lambda column: F.size(F.split(_text(column), "\n")).cast("long"),
+    "n_words": lambda column, words: F.size(words).cast("long"),
+    "word_chars": lambda column, words: F.length(F.array_join(words, "")).cast("long"),
+    "n_symbols": lambda column, words: characters(r"[#*$%&|<>]+", column),
+    "n_dup_lines": lambda column, words: duplicate_lines(column),
+    "n_repeat_words": lambda column, words: repeated_words(words),
+    "n_capitals": lambda column, words: characters("[A-Z]+", column),
+    "n_exclamations": lambda column, words: characters("[!]+", column),
+    "n_lines": lambda column, words: F.size(F.split(_text(column), "\n")).cast("long"),
 }
 
+#: Measures that most rules need, and that are therefore computed once for every document.
+SHARED = ("n_words", "word_chars")
+
 #: A document that breaks one of these is rejected whatever the other rules say.
 BASE_RULES = {
     "few_words": lambda m: m["n_words"] < 50,
@@ -92,40 +93,49 @@ RULES = {
 }
 
 
-def rule_order(documents: DataFrame, rules: dict, measures: dict[str, Column], text_column: str = "text") -> list[str]:
+def verdict(order: list[str], rules: dict, column: str = "text") -> Column:
+    """True if no rule rejects the text; rules after the first that rejects aren't evaluated."""
+
+    def cascade(words: Column, shared: Column) -> Column:
+        measures = {name: measure(column, words) for name, measure in MEASURES.items()} | {name: shared[name] for name in SHARED}
+        return passes(order, rules, measures)
+
+    return bound(words(column), lambda found: bound(
+        F.struct(*(MEASURES[name](column, found).alias(name) for name in SHARED)), lambda shared: cascade(found, shared)))
+
+
+def passes(order: list[str], rules: dict, measures: dict[str, Column]) -> Column:
+    """True if no rule rejects a text with these measures."""
+    chain = reduce(lambda chain, name: chain.when(rules[name](measures), False), order, F.when(F.lit(False), False))
+    return chain.otherwise(True)
+
+
+def rule_order(documents: DataFrame, rules: dict, text_column: str = "text") -> list[str]:
     """Rule names by rejected documents per second on a sample, best first."""
     sample = documents.select(F.col(text_column).alias(text_column)).limit(SAMPLE_ROWS).persist()
     rows = max(sample.count(), 1)
     value = {}
-    for name, rule in rules.items():
+    for name in rules:
         started = time.perf_counter()
-        rejected = sample.select(F.count_if(rule(measures))).first()[0]
+        rejected = sample.select(F.count_if(~verdict([name], rules, text_column))).first()[0]
         value[name] = (rejected / rows + 1e-3) / (time.perf_counter() - started)
     sample.unpersist()
     return sorted(rules, key=value.get, reverse=True)
 
 
-def passes(order: list[str], rules: dict, measures: dict[str, Column]) -> Column:
-    """True if no rule rejects the document; rules after the first that rejects aren't evaluated."""
-    verdict = reduce(lambda chain, name: chain.when(rules[name](measures), False), order, F.when(F.lit(False), False))
-    return verdict.otherwise(True)
-
-
 def keep_good(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents that break no rule, with all their columns. Null, empty and very short texts are rejected."""
-    measures = {name: measure(text_column) for name, measure in MEASURES.items()}
     rules = BASE_RULES | RULES
-    return documents.where(passes(rule_order(documents, rules, measures, text_column), rules, measures))
+    return documents.where(verdict(rule_order(documents, rules, text_column), rules, text_column))
 
 
 def assess(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: the id, the base measures, whether a base rule rejects it, and whether it is kept."""
     reported = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    measures = {name: measure(text_column) for name, measure in MEASURES.items()}
-    order = rule_order(documents, RULES, measures, text_column)
-    known = measures | {name: F.col(name) for name in reported}
-    measured = documents.select(F.col(id_column), F.col(text_column).alias("_text"), *(MEASURES[name](text_column).alias(name) for name in reported))
-    known |= {name: MEASURES[name]("_text") for name in MEASURES if name not in reported}
-    failed = passes(list(BASE_RULES), BASE_RULES, known)
+    order = rule_order(documents, RULES, text_column)
+    measured = documents.select(F.col(id_column), F.col(text_column).alias("_text"), bound(
+        words(text_column), lambda found: F.struct(*(MEASURES[name](text_column, found).alias(name) for name in reported))).alias("_measures"))
+    known = {name: measure("_text", words("_text")) for name, measure in MEASURES.items()} | {name: F.col("_measures")[name] for name in reported}
+    good = passes(list(BASE_RULES), BASE_RULES, known)
     return measured.select(
-        id_column, *reported, (~failed).alias("base_failed"), (failed & passes(order, RULES, known)).alias("kept"))
+        id_column, *(F.col("_measures")[name].alias(name) for name in reported), (~good).alias("base_failed"), (good & passes(order, RULES, known)).alias("kept"))

@@ -229,3 +229,67 @@ def ewma(staging: DataFrame, alpha: float = 0.1) -> DataFrame:
     return days.groupBy("series_key").applyInPandas(
         smooth, "series_key string, created_for date, mid decimal(18,5), ewma double"
     )
+
+
+def knowledge_ranges(staging: DataFrame) -> DataFrame:
+    """Which mid was known for each series and price date, and from when to when.
+
+    Releases of one moment count as one, that with the greatest key. Windows
+    hold the releases of one series and date only, so a hot series spreads
+    over as many tasks as it has dates.
+    """
+    rows = staging.where(
+        F.col("series_key").isNotNull() & F.col("created_for").isNotNull()
+        & F.col("released_on").isNotNull() & F.col("assessment_mid").isNotNull()
+    )
+    known = rows.groupBy("series_key", "created_for", F.col("released_on").alias("known_from")).agg(
+        F.max_by("assessment_mid", nulls_lowest_key("key", "assessment_mid")).alias("mid")
+    )
+    w = Window.partitionBy("series_key", "created_for").orderBy("known_from")
+    changes = known.withColumn("_before", F.lag("mid").over(w)).where(~F.col("_before").eqNullSafe(F.col("mid")))
+    return changes.select(
+        "series_key", "created_for",
+        (F.row_number().over(w) - 1).cast("int").alias("revision"),
+        "known_from", F.lead("known_from").over(w).alias("known_to"), "mid",
+    )
+
+
+# The specification column that names a series' member on each level of the index.
+INDEX_LEVELS = {"commodity": "commodity_id", "group": "commodity_p1_id", "family": "commodity_p2_id"}
+
+
+def price_index(staging: DataFrame, current_specs: DataFrame) -> DataFrame:
+    """Monthly index per commodity, group and family, chained from its series' relative price moves.
+
+    A month's step is the geometric mean of the moves of all series with a
+    positive close in this month and the one before, so neither currency nor
+    unit matters. Months without a move keep the index.
+    """
+    days = day_prices(staging).withColumn("_m", F.trunc("created_for", "month"))
+    closes = days.groupBy("series_key", "_m").agg(F.max_by("mid", "created_for").cast("double").alias("_close"))
+    w = Window.partitionBy("series_key").orderBy("_m")
+    moves = (
+        closes.withColumn("_pm", F.lag("_m").over(w)).withColumn("_pc", F.lag("_close").over(w))
+        .where((F.col("_pm") == F.add_months("_m", -1)) & (F.col("_pc") > 0) & (F.col("_close") > 0))
+        .select("series_key", "_m", F.ln(F.col("_close") / F.col("_pc")).alias("_move"))
+    )
+    members = F.array(*[F.struct(F.lit(level).alias("level"), F.col(c).alias("member_id")) for level, c in INDEX_LEVELS.items()])
+    monthly = (
+        moves.join(current_specs.select("series_key", *INDEX_LEVELS.values()), "series_key", "left")
+        .select("_m", "_move", F.inline(members))
+        .groupBy("level", "member_id", "_m").agg(F.count(F.lit(1)).alias("_n"), F.avg("_move").alias("_step"))
+    )
+    # Each month with moves also stands for those up to the next one; the first also for the month before it.
+    own = Window.partitionBy("level", "member_id").orderBy("_m")
+    start = F.when(F.lag("_m").over(own).isNull(), F.add_months("_m", -1)).otherwise(F.col("_m"))
+    end = F.coalesce(F.add_months(F.lead("_m").over(own), -1), F.col("_m"))
+    filled = monthly.withColumn("_from", start).withColumn("_to", end).withColumn(
+        "_month", F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH")))
+    )
+    moved = F.col("_month") == F.col("_m")
+    steps = Window.partitionBy("level", "member_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.select(
+        "level", "member_id", year_month("_month").alias("month"),
+        F.when(moved, F.col("_n")).otherwise(0).alias("n_series"),
+        (100 * F.exp(F.sum(F.when(moved, F.col("_step")).otherwise(0.0)).over(steps))).alias("price_index"),
+    )

@@ -5,8 +5,8 @@ collapsed first. A series has a handful of versions, so windows over
 specifications are small. Assessments are matched to the version in effect
 at their release by an equi-join on ``series_key`` with a range condition on
 the version's validity interval; each assessment meets at most a few
-versions of its own series, and adaptive execution splits the partition of
-a hot series across tasks.
+versions of its own series. The rows of a series are dealt over ``SLICES``
+parts for this join, so that a hot series isn't one task's work.
 """
 
 from __future__ import annotations
@@ -81,20 +81,25 @@ def validity(specs: DataFrame) -> DataFrame:
     return collapse(specs).withColumn("_valid_to", F.lead("updated_at").over(w))
 
 
+# Parts that each series' assessments are dealt over; every part meets a copy of the few specification rows.
+SLICES = 32
+
 COMPARED = ["frequency", "commodity_id", "location_id", "currency_code", "measure_unit", "trade_terms"]
 
 
 def assessment_mismatch(staging: DataFrame, specs: DataFrame) -> DataFrame:
     """Per series: rows released under no spec, and rows differing from the spec in effect."""
     rows = staging.where(F.col("series_key").isNotNull() & F.col("released_on").isNotNull()).select(
-        "series_key", "released_on", "series_name", *COMPARED
+        "series_key", "released_on", "series_name", *COMPARED,
+        F.pmod(F.xxhash64("released_on"), F.lit(SLICES)).alias("_slice"),
     )
     s = validity(specs).select(
         F.col("series_key").alias("_s_key"), F.col("updated_at").alias("_s_from"), F.col("_valid_to").alias("_s_to"),
         F.col("series_name").alias("_s_series_name"), *[F.col(c).alias(f"_s_{c}") for c in COMPARED],
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SLICES - 1).cast("long"))).alias("_s_slice"),
     )
     in_effect = (
-        (F.col("series_key") == F.col("_s_key"))
+        (F.col("series_key") == F.col("_s_key")) & (F.col("_slice") == F.col("_s_slice"))
         & (F.col("_s_from") <= F.col("released_on"))
         & (F.col("_s_to").isNull() | (F.col("released_on") < F.col("_s_to")))
     )
@@ -122,15 +127,19 @@ def orphans(staging: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def terminated_activity(staging: DataFrame, specs: DataFrame) -> DataFrame:
-    """Assessments dated after the end date of their series' current, terminated spec."""
+    """Assessments dated after the end date of their series' current, terminated spec.
+
+    Assessments are counted per date first, so the join meets at most one row per series and date.
+    """
     ended = current(specs).where(F.col("terminated") & F.col("end_date").isNotNull()).select(
         "series_key", "end_date"
     )
-    rows = staging.select("series_key", "created_for").join(ended, "series_key")
+    dates = staging.where(F.col("series_key").isNotNull()).groupBy("series_key", "created_for").agg(F.count(F.lit(1)).alias("_n"))
+    rows = dates.join(ended, "series_key")
     return (
         rows.where(F.col("created_for") > F.col("end_date"))
         .groupBy("series_key", "end_date")
-        .agg(F.count(F.lit(1)).alias("n_after"), F.max("created_for").alias("last_date"))
+        .agg(F.sum("_n").alias("n_after"), F.max("created_for").alias("last_date"))
     )
 
 

@@ -1,15 +1,15 @@
 """Per-series analytics jobs over staged assessments.
 
 The ``*_SQL`` constants state each result as plain SQL over the table
-``price_assessments``; the tests run them in DuckDB and compare.
+``price_assessments``, and for the index ``price_specifications``; the tests run them in DuckDB and compare.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricestar.operators import series
-from pricestar.sources.tables import price_assessments
+from pricestar.operators import series, specs
+from pricestar.sources.tables import price_assessments, price_specifications
 
 DEFAULT_AS_OF = "2024-01-01 00:00:00"
 
@@ -71,6 +71,16 @@ def ewma_smoothing(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> Da
 
 # -------------------------------------------------------- expected results as SQL
 
+def price_knowledge_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which price was known for each series and date, and during which period."""
+    return series.knowledge_ranges(price_assessments(spark, data_dir))
+
+
+def commodity_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index of every commodity, group and family."""
+    return series.price_index(price_assessments(spark, data_dir), specs.current(price_specifications(spark, data_dir)))
+
+
 DAY_PRICES_SQL = """
 day AS (
   SELECT series_key, created_for, mid, frequency, commodity_id FROM (
@@ -164,3 +174,44 @@ SELECT series_key, min(created_for) AS first_date, max(created_for) AS last_date
        count(DISTINCT publish_status) AS n_statuses
 FROM price_assessments WHERE series_key IS NOT NULL GROUP BY series_key
 """
+
+PRICE_KNOWLEDGE_RANGES_SQL = """
+WITH ranked AS (
+  SELECT series_key, created_for, released_on AS known_from, assessment_mid AS mid,
+         row_number() OVER (PARTITION BY series_key, created_for, released_on
+                            ORDER BY key DESC NULLS LAST, assessment_mid DESC) AS rk
+  FROM price_assessments
+  WHERE series_key IS NOT NULL AND created_for IS NOT NULL AND released_on IS NOT NULL AND assessment_mid IS NOT NULL),
+known AS (
+  SELECT *, lag(mid) OVER (PARTITION BY series_key, created_for ORDER BY known_from) AS before
+  FROM ranked WHERE rk = 1)
+SELECT series_key, created_for, CAST(row_number() OVER w - 1 AS INT) AS revision, known_from,
+       lead(known_from) OVER w AS known_to, mid
+FROM known WHERE before IS DISTINCT FROM mid
+WINDOW w AS (PARTITION BY series_key, created_for ORDER BY known_from)
+"""
+
+COMMODITY_PRICE_INDEX_SQL = "WITH " + DAY_PRICES_SQL + """,
+closes AS (SELECT series_key, CAST(date_trunc('month', created_for) AS DATE) AS m,
+                  CAST(arg_max(mid, created_for) AS DOUBLE) AS close
+           FROM day GROUP BY 1, 2),
+moves AS (
+  SELECT c.series_key, c.m, ln(c.close / p.close) AS move
+  FROM closes c JOIN closes p ON p.series_key = c.series_key AND p.m = CAST(c.m - INTERVAL 1 MONTH AS DATE)
+  WHERE c.close > 0 AND p.close > 0),
+spec AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY series_key ORDER BY spec_version DESC NULLS FIRST, updated_at DESC NULLS FIRST) AS rk
+                 FROM price_specifications) WHERE rk = 1),
+placed AS (
+  SELECT 'commodity' AS level, commodity_id AS member_id, m, move FROM moves LEFT JOIN spec USING (series_key)
+  UNION ALL SELECT 'group', commodity_p1_id, m, move FROM moves LEFT JOIN spec USING (series_key)
+  UNION ALL SELECT 'family', commodity_p2_id, m, move FROM moves LEFT JOIN spec USING (series_key)),
+monthly AS (SELECT level, member_id, m, count(*) AS n, avg(move) AS step FROM placed GROUP BY 1, 2, 3),
+months AS (
+  SELECT level, member_id, CAST(unnest(generate_series(min(m) - INTERVAL 1 MONTH, CAST(max(m) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS m
+  FROM monthly GROUP BY 1, 2)
+SELECT a.level, a.member_id, strftime(a.m, '%Y-%m') AS month, coalesce(b.n, 0) AS n_series,
+       100 * exp(sum(coalesce(b.step, 0)) OVER (PARTITION BY a.level, a.member_id ORDER BY a.m)) AS price_index
+FROM months a LEFT JOIN monthly b
+  ON a.level = b.level AND a.member_id IS NOT DISTINCT FROM b.member_id AND a.m = b.m
+"""

@@ -15,10 +15,12 @@ import re
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricestar.functions.columns import bounded_text
 from pricestar.operators import reports
 from pricestar.operators.dimensions import (
     BROADCAST_MAX_ROWS,
@@ -35,6 +37,7 @@ from pricestar.schema import (
     DIM_METRICS,
     DIM_SERIES,
     DIM_TRADE,
+    STAGING_LENGTH_LIMITS,
     STAGING_NAMES,
     SURROGATE_DIMENSIONS,
 )
@@ -154,7 +157,7 @@ def build_star(wh: Warehouse, staging: DataFrame) -> dict[str, int]:
 
     Surrogate-key dimensions are written first and the fact looks its ids up
     in the written versions, so fact and dimensions always agree. A value
-    longer than a dimension's length limit fails the build before anything
+    longer than its column's length limit, the fact's key included, fails the build before anything
     is published.
     """
     run = _run_id()
@@ -170,7 +173,8 @@ def build_star(wh: Warehouse, staging: DataFrame) -> dict[str, int]:
         df = wh.spark.table(versions[spec.name])
         return F.broadcast(df) if numbered[spec.name].rows <= BROADCAST_MAX_ROWS else df
 
-    fact = assemble_fact(staging, stored(DIM_LOGISTIC), stored(DIM_TRADE), stored(DIM_METRICS))
+    keyed = staging.withColumn("key", bounded_text("key", STAGING_LENGTH_LIMITS["key"], "fact_price.key"))
+    fact = assemble_fact(keyed, stored(DIM_LOGISTIC), stored(DIM_TRADE), stored(DIM_METRICS))
     versions["fact_price"] = wh.write_version("fact_price", fact, run)
     wh.publish(versions)
     return {t: wh.spark.table(versions[t]).count() for t in STAR_TABLES}
@@ -220,6 +224,38 @@ def refresh_reports(wh: Warehouse, series_key: str = DEFAULT_SERIES) -> dict[str
     return wh.replace(tables)
 
 
+#: The column that labels a report's rows, and the one with their value.
+REPORT_COLUMNS = {
+    "delivery_timeframe_counts": ("delivery_timeframe", "cnt"),
+    "trade_terms_counts": ("trade_terms", "cnt"),
+    "currency_counts": ("currency_code", "cnt"),
+    "top_locations": ("location", "cnt"),
+    "series_price_changes": ("created_for", "mid_change"),
+    "commodity_volatility": ("commodity", "cv_risk"),
+}
+
+
+def report_rows(wh: Warehouse) -> DataFrame:
+    """All stored dashboard reports as rows of report, label and value."""
+    parts = [
+        wh.table(name).select(F.lit(name).alias("report"), F.col(label).cast("string").alias("label"),
+                              F.col(value).cast("double").alias("value"))
+        for name, (label, value) in REPORT_COLUMNS.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def folder_to_reports(wh: Warehouse, folder: str, series_key: str = DEFAULT_SERIES) -> DataFrame:
+    """The whole process from a folder of CSV files: strict load, star build, stored reports.
+
+    A file with a bad line loads nothing. A value beyond its column's length
+    limit stops the build before anything is published.
+    """
+    csv_to_star(wh, feed.read_landed_csv(wh.spark, folder))
+    refresh_reports(wh, series_key)
+    return report_rows(wh)
+
+
 def upsert_by_key(target: DataFrame, source: DataFrame) -> DataFrame:
     """One current row per assessment key from staged rows and a new delivery.
 

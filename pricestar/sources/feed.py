@@ -218,18 +218,45 @@ def quarantine(lines: DataFrame) -> DataFrame:
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Lines of raw CSV files in a landing folder, in the feed-line layout.
 
-    Each file is read whole (a delivered file is one unit of loading) and
-    split into numbered lines; ``landed_at`` is the file's modification time.
+    Files are read in blocks, so several tasks share a large one. A quoted
+    field may span lines: such lines form one, numbered by its first.
+    ``landed_at`` is the file's modification time. Where a file's last quote is
+    never closed, the lines after it stay apart; the first of them is bad.
     """
-    files = (
-        spark.read.format("text").option("wholetext", "true").load(path)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            F.regexp_replace("value", r"\r?\n$", "").alias("_text"),
-        )
+    copy = ["file_name", "landed_at"]
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("line"),
+    ).withColumn("_odd", quotes % 2)
+
+    # Lines and unpaired quotes before each block, from one small row per block.
+    earlier = Window.partitionBy(*copy).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*copy, "_block").agg(F.count(F.lit(1)).alias("_n"), F.sum("_odd").alias("_k")).select(
+        *copy, "_block",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_lines"),
+        F.coalesce(F.sum("_k").over(earlier), F.lit(0)).alias("_odds"),
+        F.sum("_k").over(Window.partitionBy(*copy)).alias("_all_odds"),
+    )
+    inside = Window.partitionBy(*copy, "_block").orderBy("_at")
+    placed = (
+        lines.withColumn("_row", F.row_number().over(inside))
+        .withColumn("_seen", F.sum("_odd").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_odd"))
+        .join(blocks, [*copy, "_block"])
+        .withColumn("line_no", F.col("_lines") + F.col("_row"))
+        .withColumn("_before", F.col("_odds") + F.col("_seen"))
+    )
+    # A line with an unpaired quote opens a record of several lines, the next such line closes it.
+    unclosed = (F.col("_all_odds") % 2 == 1) & (F.col("_before") + F.col("_odd") >= F.col("_all_odds"))
+    placed = placed.withColumn("_part", ((F.col("_before") % 2 == 1) | (F.col("_odd") == 1)) & ~unclosed)
+    texts = F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"])
+    joined = placed.where("_part").groupBy(*copy, F.floor(F.col("_before") / 2).alias("_record")).agg(
+        F.min("line_no").alias("line_no"), F.array_join(texts, "\n").alias("line")
+    )
+    single = placed.where(~F.col("_part")).select(*copy, "line_no", "line")
+    return single.unionByName(joined.drop("_record")).select(
+        *copy, "line_no", F.regexp_replace("line", r"\r\z", "").alias("line")
     )
-    return files.select(
-        "file_name", "landed_at",
-        F.posexplode(F.split("_text", r"\r?\n")).alias("_pos", "line"),
-    ).select("file_name", "landed_at", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")

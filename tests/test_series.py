@@ -18,6 +18,8 @@ CASES = [
     ("series_monthly_ohlc", jobs.series_monthly_ohlc, jobs.SERIES_MONTHLY_OHLC_SQL),
     ("top_movers_by_month", jobs.top_movers_by_month, jobs.TOP_MOVERS_BY_MONTH_SQL),
     ("series_coverage", jobs.series_coverage, jobs.SERIES_COVERAGE_SQL),
+    ("price_knowledge_ranges", jobs.price_knowledge_ranges, jobs.PRICE_KNOWLEDGE_RANGES_SQL),
+    ("commodity_price_index", jobs.commodity_price_index, jobs.COMMODITY_PRICE_INDEX_SQL),
 ]
 
 

@@ -3,8 +3,11 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
+from pricestar.plans.warehouse import Warehouse, build_star
 from pricestar.sources.feed import read_landed_csv
+from pricestar.sources.tables import price_assessments
 
 
 @pytest.fixture
@@ -32,3 +35,12 @@ def test_quote_that_is_never_closed_keeps_lines_apart(spark, tmp_path):
     (tmp_path / "bad.csv").write_text('A,B\n1,"x\n2,y\n3,z\n')
     got = {r["line_no"]: r["line"] for r in read_landed_csv(spark, str(tmp_path)).collect()}
     assert got == {1: "A,B", 2: '1,"x', 3: "2,y", 4: "3,z"}
+
+
+def test_key_beyond_its_limit_stops_the_build(spark, small_dir):
+    wh = Warehouse(spark, "t_long_key")
+    wh.reset()
+    rows = price_assessments(spark, small_dir).limit(5).withColumn("key", F.lit("k" * 51))
+    with pytest.raises(Exception, match="fact_price.key"):
+        build_star(wh, rows)
+    assert not wh.exists("fact_price")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -26,6 +27,9 @@ def free_disk(spark: SparkSession) -> None:
     """Lets Spark delete the shuffle files and checkpoints of steps that nothing refers to any more.
 
     Spark does so only after the driver's garbage is collected; with a large heap that can be after the job's end.
+    Events of the last job still refer to its plan for a moment, so garbage is collected once more after them.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)

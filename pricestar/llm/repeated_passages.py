@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from pricestar.llm.joins import free_disk, side
 from pricestar.llm.textbatch import Words, mix, ngrams, random_words, slices, without_ranges
@@ -166,6 +166,12 @@ def suspect_ranges(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies, checkpointed(places.join(shared, "symbol").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
 
+def _run_ends(column: str, step: int) -> Column:
+    """Of a sorted array of distinct numbers, those whose neighbour on one side doesn't follow them directly."""
+    numbers = F.col(column)
+    return F.filter(numbers, lambda number, at: ~F.coalesce(F.get(numbers, at + step) == number + step, F.lit(False)))
+
+
 def repeats(documents: DataFrame) -> DataFrame:
     """(doc_id, whole, ranges): texts that an earlier document equals, or the starts of windows that an earlier one has."""
     copies, ranges = suspect_ranges(documents)
@@ -173,11 +179,8 @@ def repeats(documents: DataFrame) -> DataFrame:
     windows = checkpointed(window_hashes(documents.select("doc_id", "text").join(ranges, "doc_id")))
     free_disk(documents.sparkSession)
     earliest = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    later = windows.join(earliest, ["one", "two"]).where("doc_id > first").select("doc_id", "at").distinct()
-    # Starts that follow each other keep their distance to their place in the list.
-    run = F.col("at") - F.row_number().over(Window.partitionBy("doc_id").orderBy("at"))
-    runs = later.withColumn("run", run).groupBy("doc_id", "run").agg(F.min("at").alias("start"), F.max("at").alias("end"))
-    parts = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    later = windows.join(earliest, ["one", "two"]).where("doc_id > first").groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))
+    parts = later.select("doc_id", F.arrays_zip(_run_ends("at", -1).alias("start"), _run_ends("at", 1).alias("end")).alias("ranges"))
     return parts.select("doc_id", F.lit(False).alias("whole"), "ranges").unionByName(
         copies.select("doc_id", F.lit(True).alias("whole"), F.array().cast("array<struct<start: int, end: int>>").alias("ranges")))
 

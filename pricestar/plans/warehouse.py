@@ -152,22 +152,15 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], label: str) -> Dat
 
 # --------------------------------------------------------------- the build
 
-def build_star(wh: Warehouse, staging: DataFrame) -> dict[str, int]:
-    """Build and publish the seven dimensions and the fact from ``staging``.
+def write_fact(wh: Warehouse, staging: DataFrame, run: str) -> dict[str, str]:
+    """Write the surrogate-key dimensions, then the fact; the versions by table.
 
-    Surrogate-key dimensions are written first and the fact looks its ids up
-    in the written versions, so fact and dimensions always agree. A value
-    longer than its column's length limit, the fact's key included, fails the build before anything
-    is published.
+    The fact looks its ids up in the written dimensions, so both always agree.
     """
-    run = _run_id()
     versions: dict[str, str] = {}
     numbered = surrogate_dimensions(staging, SURROGATE_DIMENSIONS)
     for spec in SURROGATE_DIMENSIONS:
         versions[spec.name] = wh.write_version(spec.name, numbered[spec.name].df, run)
-    natural = natural_dimensions(staging, [DIM_SERIES, DIM_COMMODITY, DIM_LOCATION])
-    for name in ("dim_time", DIM_SERIES.name, DIM_COMMODITY.name, DIM_LOCATION.name):
-        versions[name] = wh.write_version(name, natural[name], run)
 
     def stored(spec):
         df = wh.spark.table(versions[spec.name])
@@ -176,6 +169,20 @@ def build_star(wh: Warehouse, staging: DataFrame) -> dict[str, int]:
     keyed = staging.withColumn("key", bounded_text("key", STAGING_LENGTH_LIMITS["key"], "fact_price.key"))
     fact = assemble_fact(keyed, stored(DIM_LOGISTIC), stored(DIM_TRADE), stored(DIM_METRICS))
     versions["fact_price"] = wh.write_version("fact_price", fact, run)
+    return versions
+
+
+def build_star(wh: Warehouse, staging: DataFrame) -> dict[str, int]:
+    """Build and publish the seven dimensions and the fact from ``staging``.
+
+    A value longer than its column's length limit, the fact's key included,
+    fails the build before anything is published.
+    """
+    run = _run_id()
+    natural = natural_dimensions(staging, [DIM_SERIES, DIM_COMMODITY, DIM_LOCATION])
+    versions = {name: wh.write_version(name, natural[name], run)
+                for name in ("dim_time", DIM_SERIES.name, DIM_COMMODITY.name, DIM_LOCATION.name)}
+    versions |= write_fact(wh, staging, run)
     wh.publish(versions)
     return {t: wh.spark.table(versions[t]).count() for t in STAR_TABLES}
 
@@ -276,20 +283,15 @@ def upsert_by_key(target: DataFrame, source: DataFrame) -> DataFrame:
     return merged.unionByName(rows.where(F.col("key").isNull()).select(*STAGING_NAMES))
 
 
-def member_append(wh: Warehouse, existing_staging: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Append dimension members first seen in ``new_rows``; existing ids never change.
+def member_append(wh: Warehouse, new_rows: DataFrame) -> DataFrame:
+    """Append members first seen in ``new_rows`` to the stored dimensions; existing ids never change.
 
     Returns every member after the append: dimension name, attribute tuple,
-    whether it is new, and its id. The appended dimensions are stored.
+    whether it is new, and its id.
     """
-    wh.reset()
     parts = []
     tables = {}
-    if all(wh.exists(spec.name) for spec in SURROGATE_DIMENSIONS):
-        existing = {spec.name: wh.table(spec.name) for spec in SURROGATE_DIMENSIONS}
-    else:
-        built = surrogate_dimensions(existing_staging, SURROGATE_DIMENSIONS)
-        existing = {name: numbered.df for name, numbered in built.items()}
+    existing = {spec.name: wh.table(spec.name) for spec in SURROGATE_DIMENSIONS}
     appended = append_members(existing, new_rows, SURROGATE_DIMENSIONS)
     for spec in SURROGATE_DIMENSIONS:
         members = checkpointed(appended[spec.name])
@@ -354,9 +356,38 @@ def staging_upsert_by_key(spark: SparkSession, data_dir: str, namespace: str = "
 
 
 def dimension_member_append(spark: SparkSession, data_dir: str, namespace: str = "pricestar_members") -> DataFrame:
-    """Append members first seen in the delivered rows to the surrogate-key dimensions."""
+    """Store the surrogate-key dimensions of the staged rows, then append members first seen in the delivered rows."""
     wh = Warehouse(spark, namespace)
     wh.reset()
-    for spec in SURROGATE_DIMENSIONS:
-        wh.drop(spec.name)
-    return member_append(wh, price_assessments(spark, data_dir), feed.load_strict(feed_lines(spark, data_dir)))
+    built = surrogate_dimensions(price_assessments(spark, data_dir), SURROGATE_DIMENSIONS)
+    wh.replace({name: numbered.df for name, numbered in built.items()})
+    return member_append(wh, feed.load_strict(feed_lines(spark, data_dir)))
+
+
+def stored_fact(spark: SparkSession, data_dir: str, namespace: str = "pricestar_fact") -> DataFrame:
+    """Store the price fact together with the dimensions that its ids refer to; the stored fact."""
+    wh = Warehouse(spark, namespace)
+    wh.reset()
+    wh.publish(write_fact(wh, price_assessments(spark, data_dir), _run_id()))
+    return wh.table("fact_price")
+
+
+def stored_delivery(spark: SparkSession, data_dir: str, namespace: str = "pricestar_delivery") -> DataFrame:
+    """Load the delivered files into the staging table; its rows.
+
+    ``delivered_files`` beside it records which file copies were loaded or rejected.
+    """
+    wh = Warehouse(spark, namespace)
+    wh.reset()
+    lines = feed_lines(spark, data_dir)
+    files = checkpointed(feed.file_summary(lines))
+    wh.replace({STAGING_TABLE: feed.load_strict(lines, summary=files), "delivered_files": files}, staging=True)
+    return wh.table(STAGING_TABLE, staging=True)
+
+
+def stored_quarantine(spark: SparkSession, data_dir: str, namespace: str = "pricestar_delivery") -> DataFrame:
+    """Store the bad lines of the delivered files, each with its first fault, for repair; the stored lines."""
+    wh = Warehouse(spark, namespace)
+    wh.reset()
+    wh.replace({"quarantined_lines": feed.quarantine(feed_lines(spark, data_dir))}, staging=True)
+    return wh.table("quarantined_lines", staging=True)

@@ -187,20 +187,21 @@ def file_summary(lines: DataFrame) -> DataFrame:
     return with_status(per_copy)
 
 
-def loaded_copies(lines: DataFrame) -> DataFrame:
+def loaded_copies(summary: DataFrame) -> DataFrame:
     """(file_name, landed_at) of the copies that load; one small row per copy."""
-    return file_summary(lines).where(F.col("status") == "loaded").select("file_name", "landed_at")
+    return summary.where(F.col("status") == "loaded").select("file_name", "landed_at")
 
 
-def load_strict(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def load_strict(lines: DataFrame, keep: list[str] | None = None, summary: DataFrame | None = None) -> DataFrame:
     """Typed staging rows of every copy that loads, all or nothing per copy.
 
     A copy loads when none of its data lines is bad and no copy of the same
     file name landed before it. ``keep`` names line columns to carry along
-    (for example ``landed_at`` and ``line_no``).
+    (for example ``landed_at`` and ``line_no``). ``summary`` is the
+    ``file_summary`` of the same lines, where it is known already.
     """
     parsed = parse_lines(lines)
-    ok = checkpointed(loaded_copies(lines))
+    ok = checkpointed(loaded_copies(file_summary(lines) if summary is None else summary))
     # One row per loading file copy: broadcast while that list is small.
     if ok.count() <= BROADCAST_MAX_COPIES:
         ok = F.broadcast(ok)

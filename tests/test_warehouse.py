@@ -129,3 +129,27 @@ def test_full_refresh_drops_staging_but_keeps_input(spark, small_dir):
     wh_jobs.warehouse_full_refresh(spark, small_dir, "t_external")
     assert not Warehouse(spark, "t_external").exists("price_assessments", staging=True)
     assert os.path.exists(path) and spark.read.parquet(path).count() > 0
+
+
+def test_stored_fact_agrees_with_stored_dimensions(spark, small_dir):
+    fact = wh_jobs.stored_fact(spark, small_dir, "t_fact")
+    expected = star.fact_price(spark, small_dir)
+    assert fact.dtypes == expected.dtypes
+    assert fact.count() == expected.count()
+    wh = Warehouse(spark, "t_fact")
+    for name, column in (("dim_logistic", "logistic_id"), ("dim_trade", "trade_id"), ("dim_metrics", "currency_id")):
+        ids = wh.table(name)
+        assert fact.where(F.col(column).isNotNull()).join(ids, fact[column] == ids[ids.columns[0]], "left_anti").isEmpty()
+
+
+def test_stored_delivery(spark, small_dir):
+    rows = wh_jobs.stored_delivery(spark, small_dir, "t_delivery")
+    expected = feed_jobs.feed_load_strict(spark, small_dir)
+    assert rows.dtypes == expected.dtypes
+    variants = [c for c, kind in expected.dtypes if kind == "variant"]
+    assert rows.drop(*variants).exceptAll(expected.drop(*variants)).isEmpty() and rows.count() == expected.count()
+    files = Warehouse(spark, "t_delivery").table("delivered_files", staging=True)
+    assert files.count() == feed_jobs.feed_file_summary(spark, small_dir).count()
+    bad = wh_jobs.stored_quarantine(spark, small_dir, "t_delivery")
+    assert bad.count() == files.agg(F.sum("bad_lines")).first()[0]
+    assert wh_jobs.stored_delivery(spark, small_dir, "t_delivery").count() == expected.count()

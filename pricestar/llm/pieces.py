@@ -70,26 +70,26 @@ class Trie:
     def __init__(self, words: pa.Array):
         order = pc.sort_indices(words).to_numpy()
         data, offsets = text_buffer(words.take(pa.array(order)))
-        length = np.diff(offsets) + 1
-        width = int(length.max(initial=1)) + 1
-        text = np.zeros((len(words), width), np.uint8)
-        text[:, 1] = 0x20
-        place = np.arange(len(data)) - np.repeat(offsets[:-1], length - 1)
-        text[np.repeat(np.arange(len(words)), length - 1), place + 2] = data
-        depth = np.arange(width)
-        same = np.logical_and.accumulate(text[1:] == text[:-1], axis=1)
-        new = (depth > 0) & (depth <= length[:, None])
-        new[1:] &= ~(same & (depth <= length[:-1, None]))
-        self.level_ends = np.concatenate([[1], 1 + np.cumsum(new.sum(axis=0)[1:])])
-        node = np.zeros((width, len(words)), np.int64)
-        node[new.T] = np.arange(1, self.level_ends[-1])
-        node = np.maximum.accumulate(node, axis=1)
-        self.parent = np.zeros(self.level_ends[-1], np.int64)
-        self.parent[1:] = node[:-1][new.T[1:]]
-        self.byte = np.zeros(self.level_ends[-1], np.uint8)
-        self.byte[1:] = text.T[new.T]
+        length = np.diff(offsets)
+        word = np.repeat(np.arange(len(words)), length)
+        place = np.arange(len(data)) - offsets[word]
+        # In sorted order, a prefix is new from the first byte on that differs from the word before.
+        before = np.where(word > 0, length[word - 1], 0)
+        other = np.minimum(place, np.maximum(before - 1, 0)) + offsets[np.maximum(word - 1, 0)]
+        differs = (place >= before) | (data != data[other])
+        common = np.minimum.reduceat(np.where(differs, place, length[word]), offsets[:-1]) if len(words) else length
+        new = np.flatnonzero(place >= common[word])
+        new = new[np.argsort(place[new], kind="stable")]
+        # Node 1 is the space that all words begin with; the others follow by depth, then by word.
+        keys = place[new] * len(words) + word[new]
+        self.parent = np.zeros(len(new) + 1 + (len(words) > 0), np.int64)
+        self.parent[2:] = np.where(place[new] > 0, 1 + np.searchsorted(keys, keys - len(words), side="right"), 1)
+        self.byte = np.zeros(len(self.parent), np.uint8)
+        self.byte[1:2] = 0x20
+        self.byte[2:] = data[new]
+        self.level_ends = np.concatenate([[1], [2] * (len(words) > 0), 2 + np.cumsum(np.bincount(place[new]))]).astype(np.int64)
         self.terminal = np.zeros(len(words), np.int64)
-        self.terminal[order] = node[length, np.arange(len(words))]
+        self.terminal[order] = 2 + np.searchsorted(keys, (length - 1) * len(words) + np.arange(len(words)))
 
     def levels(self, pieces: Pieces) -> Iterator[tuple[slice, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]]:
         """Level by level, the nodes and the pieces that end there, by length: places in the level, nodes before the piece, pieces."""

@@ -1,9 +1,9 @@
 """Token counts of texts under a unigram model, without tokenizing every text.
 
-A text's pre-tokens are its white-space separated words, cut after sixteen characters, each with a leading
-space. The count of a pre-token is the number of pieces in its likeliest segmentation; of equally likely ones,
-the shortest counts. Piece probabilities follow Zipf's law over the order of the published vocabulary; bytes
-that stand in for unknown characters are less likely than any piece.
+A text's pre-tokens are its white-space separated words, however long, each with a leading space. The count of
+a pre-token is the number of pieces in its likeliest segmentation; of equally likely ones, the shortest counts.
+Piece probabilities follow Zipf's law over the order of the published vocabulary; bytes that stand in for unknown
+characters are less likely than any piece.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from pricestar.llm.pieces import Pieces, Trie, cut_words, loaded
-from pricestar.llm.textbatch import slices
+from pricestar.llm.pieces import Pieces, Trie, loaded
+from pricestar.llm.textbatch import distinct_words, slices
 
 SLICE_BYTES = 8 << 20
 
@@ -51,7 +51,7 @@ def count_tokens(documents: DataFrame, vocabulary: bytes, id_column: str = "doc_
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = loaded(shared.value)
         for part in (p for batch in batches for p in slices(batch, "text", SLICE_BYTES)):
-            words, used, offsets = cut_words(pc.fill_null(part.column("text"), ""))
+            words, used, offsets = distinct_words(pc.fill_null(part.column("text"), ""))
             total = np.concatenate([[0], np.cumsum(word_counts(words, pieces)[used])])
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(offsets)), pa.array(np.diff(total[offsets]))], ["id", "n_words", "n_tokens"])
 

@@ -65,8 +65,10 @@ def test_token_counts_are_those_of_the_likeliest_segmentation(documents, texts):
             best.append(max((best[s][0] + scores[n], best[s][1] - 1) for s, n in found))
         return -best[-1][1]
 
-    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(documents, vocabulary).collect()}
-    assert got == {i: sum(n * count(w) for w, n in Counter(re.findall(r"[^\x20\x09-\x0D]{1,16}", text or "")).items()) for i, text in texts}
+    long = "https://example.org/a/long/path?with=values Donaudampfschifffahrtsgesellschaft 语言之间没有空格所以一个词可以很长很长很长"
+    documents = documents.select("doc_id", "text").union(documents.sparkSession.createDataFrame([(2000, long)], "doc_id long, text string"))
+    got = {r.doc_id: (r.n_words, r.n_tokens) for r in token_counts.count_tokens(documents, vocabulary).collect()}
+    assert got == {i: (len(words(text)), sum(n * count(w) for w, n in Counter(words(text)).items())) for i, text in [*texts, (2000, long)]}
 
 
 def test_quality_measures(documents, texts):

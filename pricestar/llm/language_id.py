@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pricestar.llm.pieces import Trie, cut_words, loaded
-from pricestar.llm.textbatch import slices
+from pricestar.llm.pieces import Trie, loaded
+from pricestar.llm.textbatch import distinct_words, slices
 
 #: Labelled documents per language that piece counts are learned from, about.
 TRAINING_ROWS = 3000
@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 
 
 def _letters(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    return cut_words(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\PL+", " "))
+    return distinct_words(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\PL+", " "))
 
 
 def train(labelled: DataFrame, vocabulary: bytes) -> dict[str, np.ndarray]:
@@ -61,15 +61,17 @@ def text_likelihoods(texts: pa.Array, vocabulary: bytes, chances: np.ndarray) ->
     pieces = loaded(vocabulary)
     words, used, offsets = _letters(texts)
     trie = Trie(words)
-    forward = np.ones((len(trie.parent), chances.shape[1]))
+    # Logarithms, as the chances of a long word's pieces multiply to less than the smallest float.
+    chances = np.log(chances)
+    forward = np.zeros((len(trie.parent), chances.shape[1]))
     for level, endings in trie.levels(pieces):
-        total = np.zeros((level.stop - level.start, chances.shape[1]))
+        total = np.full((level.stop - level.start, chances.shape[1]), -np.inf)
         for place, before, piece in endings:
-            total[place] += forward[before] * chances[piece]
+            total[place] = np.logaddexp(total[place], forward[before] + chances[piece])
         forward[level] = total
     n_words = np.diff(offsets)
     text = np.repeat(np.arange(len(texts)), n_words)
-    by_word = np.log(forward[trie.terminal])
+    by_word = forward[trie.terminal]
     return np.stack([np.bincount(text, column[used], len(texts)) for column in by_word.T], axis=1), n_words
 
 

@@ -15,10 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from pricestar.llm.textbatch import distinct_words, random_words, text_buffer
-
-#: Longer words are cut after so many characters.
-WORD_CHARS = 16
+from pricestar.llm.textbatch import random_words, text_buffer
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -108,11 +105,3 @@ class Trie:
             place, node, key = place[alive], node[alive], key[alive]
             if not len(place):
                 return
-
-
-def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words as by distinct_words, after cutting longer ones every WORD_CHARS characters."""
-    found = distinct_words(texts)
-    if (pc.max(pc.utf8_length(found[0])).as_py() or 0) > WORD_CHARS:
-        found = distinct_words(pc.replace_substring_regex(texts, rf"([^\x20\x09-\x0D]{{{WORD_CHARS}}})", r"\1 "))
-    return found

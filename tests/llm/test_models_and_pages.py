@@ -20,6 +20,17 @@ def test_texts_without_letters_have_no_language(spark):
     assert found == {1: "und", 2: "und", 3: "und", 5: "en"}
 
 
+def test_a_word_of_unknown_letters_does_not_decide_the_language(spark):
+    """Made-up texts: bold letters are known to the vocabulary as bytes only."""
+    texts = [("de", "der Hund und die Katze schlafen in dem alten Haus"), ("en", "the dog and the cat are asleep in the old house")]
+    vocabulary = pieces.read_vocabulary()
+    model = language_id.train(spark.createDataFrame(texts * 2000, "lang string, text string"), vocabulary)
+    bold = "".join(chr(0x1D41A + k % 26) for k in range(400))
+    documents = spark.createDataFrame([(1, f"{texts[1][1]} {bold[:15]} " * 3), (2, f"{texts[1][1]} {bold}"), (3, texts[1][1])], "doc_id long, text string")
+    found = language_id.predict(documents, model, vocabulary).collect()
+    assert [r.lang_pred for r in found] == ["en"] * 3 and all(0.5 < r.score <= 1 for r in found)
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = read_table(spark, folder, "labels")

@@ -2,7 +2,8 @@
 
 Markup is stripped so that every block element is a line. Text that is no article text by its element or class
 (menus, forms, adverts, comments and the like), and lines of nothing but links, count as empty lines. Sums over a sliding window of lines
-surge where an article begins and dive to zero where it ends; text between a surge and its dive is kept.
+surge where an article begins and dive to zero where it ends. Runs between a surge and its dive that lie in the same
+element are parts of one text. Of these texts, those are kept that are not much shorter than the page's longest.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from pyspark.sql import DataFrame, functions as F
 #: Lines in the sliding window.
 WINDOW = 3
 
-#: A run of lines is kept if it has this share of the characters of the page's longest run.
+#: A text is kept if it has this share of the characters of the page's longest text.
 LEAST_SHARE = 0.2
 
+#: Characters in an <article> or <main> element count so many times.
+ARTICLE_WEIGHT = 3
+
 _RAW = "script|style|noscript|template|textarea|title|iframe|svg|math|select|object"
 _TOKEN = regex.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)",
@@ -28,6 +32,8 @@ _TOKEN = regex.compile(
 )
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that give a text its form; their lines belong to the element around them.
+_FORM = _INLINE | frozenset("html body section p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption center table caption thead tbody tfoot tr td th".split())
 _OTHER = frozenset("nav header footer aside form button menu dialog".split())
 _OTHER_CLASS = regex.compile(
     r"(?:^|[\s_\"'=-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav\w*|menu\w*|breadcrumbs?|sidebar|"
@@ -48,22 +54,29 @@ def _is_other(tag: str, attributes: str) -> bool:
     )
 
 
-def lines(page: str) -> tuple[list[str], list[bool], bool]:
-    """The page's lines in order, whether each can be article text, and whether the page marks its article."""
-    texts, useful = [], []
+def lines(page: str) -> tuple[list[str], list[bool], list[bool], list[int], list[int]]:
+    """The page's lines in order, whether each can be article text, whether it is in an article element, and its container.
+
+    Containers are numbered; elements with equal start tags in one container are one. The last list has the container
+    around each, which has a smaller number; 0 is the page.
+    """
+    texts, useful, inside, container = [], [], [], []
+    around, numbers = [0], {}
     open_tags: list[str] = []
+    within = [0]  # the container of the page and of each open element
     other_at = article_at = None  # depth of the outermost element that is no article text, or that is the article
     parts: list[str] = []
     linked = plain = 0
     links = 0
-    marked = bool(regex.search(r"<(article|main)\b", page, regex.IGNORECASE))
 
     def end_line() -> None:
         nonlocal parts, linked, plain
         text = " ".join(html.unescape("".join(parts)).split())
         if text or other_at is not None:
             texts.append(text)
-            useful.append(bool(text) and other_at is None and (article_at is not None or not marked) and (plain > 0 or article_at is not None))
+            useful.append(bool(text) and other_at is None and (plain > 0 or article_at is not None))
+            inside.append(article_at is not None)
+            container.append(within[-1])
         parts, linked, plain = [], 0, 0
 
     at = 0
@@ -83,6 +96,7 @@ def lines(page: str) -> tuple[list[str], list[bool], bool]:
             if tag in open_tags:
                 while open_tags.pop() != tag:
                     pass
+                del within[len(open_tags) + 1 :]
                 if other_at is not None and len(open_tags) < other_at:
                     if parts:
                         end_line()
@@ -97,18 +111,50 @@ def lines(page: str) -> tuple[list[str], list[bool], bool]:
                 other_at = len(open_tags)
             if article_at is None and other_at is None and tag in ("article", "main"):
                 article_at = len(open_tags)
+                start_tag = (within[-1], tag)
+            else:
+                start_tag = (within[-1], tag, token[4])
+            if tag in _FORM or (article_at or len(open_tags)) < len(open_tags):
+                within.append(within[-1])
+            else:
+                within.append(numbers.setdefault(start_tag, len(around)))
+                if within[-1] == len(around):
+                    around.append(start_tag[0])
         links = open_tags.count("a") if tag == "a" else links
     parts.append(page[at:])
     plain += not page[at:].isspace() and at < len(page)
     end_line()
-    return texts, useful, marked
+    return texts, useful, inside, container, around
+
+
+def _texts(part: np.ndarray, inside: list[bool], container: list[int], around: list[int]) -> np.ndarray:
+    """Numbers the text of each line, given the lines' parts in order: an article's parts are joined if their ends share a container."""
+    text = np.zeros(len(part), np.int64)
+    seen: dict[tuple[bool, int], int] = {}
+    for k in range(len(part)):
+        here = (inside[k], container[k])
+        if k and part[k] == part[k - 1]:
+            text[k] = text[k - 1]
+        elif inside[k] and here in seen:
+            text[k] = seen[here]
+        else:
+            text[k] = k
+            if k and inside[k] and inside[k - 1]:
+                outer, inner = sorted((container[k - 1], container[k]))
+                while inner > outer:
+                    inner = around[inner]
+                if inner == outer > 0:
+                    text[k] = text[k - 1]
+        if k + 1 == len(part) or part[k + 1] != part[k]:
+            seen[here] = text[k]
+    return text
 
 
 def main_text(page: str | None) -> str:
     """The article's text: blocks in page order, joined by one space. Empty for null and for pages without one."""
     if not page:
         return ""
-    texts, useful, marked = lines(page)
+    texts, useful, inside, container, around = lines(page)
     length = np.array([len(text) if use else 0 for text, use in zip(texts, useful, strict=True)], np.int64)
     if not length.any():
         return ""
@@ -116,10 +162,14 @@ def main_text(page: str | None) -> str:
     places = np.arange(len(length))
     window = total[np.minimum(places + WINDOW, len(length))] - total[places]
     high = np.concatenate([[False], window > 0, [False]])
-    surges, dives = np.flatnonzero(high[1:] & ~high[:-1]), np.flatnonzero(high[:-1] & ~high[1:])
-    mass = total[dives] - total[surges]
-    kept = mass >= (0 if marked else LEAST_SHARE * mass.max())
-    return " ".join(texts[k] for start, end in zip(surges[kept], dives[kept], strict=True) for k in range(start, end) if length[k])
+    surges = high[1:] & ~high[:-1]
+    filled = np.flatnonzero(length)
+    marked = np.array(inside)[filled]
+    # An article element's lines are a part of their own, also without a gap around them.
+    part = np.cumsum(surges)[filled] + np.cumsum(np.diff(marked, prepend=marked[:1]))
+    text = _texts(part, marked.tolist(), [container[k] for k in filled], around)
+    mass = np.bincount(text, length[filled] * np.where(marked, ARTICLE_WEIGHT, 1))
+    return " ".join(texts[k] for k in filled[mass[text] >= LEAST_SHARE * mass.max()])
 
 
 def extract(pages: DataFrame) -> DataFrame:

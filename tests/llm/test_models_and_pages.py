@@ -66,3 +66,14 @@ def test_article_text():
     plain = '<div id="menu"><a>Home</a> <a>News</a></div><div><p>A text of some length in a page without semantic tags.</p></div><div class="cookie-notice">We use cookies</div>'
     assert html_text.main_text(plain) == "A text of some length in a page without semantic tags."
     assert [html_text.main_text(p) for p in (None, "", "<p>", "<script>x")] == [""] * 4
+
+
+LONG = "A paragraph of the article with many words. " * 8
+LINKS = "<ul>" + '<li><a href="/a">More</a></li>' * 4 + "</ul>"
+
+
+def test_an_article_element_alone_does_not_select_the_text():
+    for rest in ('<div class="sidebar"><article><h3>Teaser</h3><p>Read on</p></article></div>', "<article><h3>Teaser</h3><p>Read on</p></article>", "<!-- <article> -->", "<script>'<main>'</script>"):
+        assert html_text.main_text(f"<div><p>{LONG}</p></div>{rest}") == LONG.strip()
+    parts = f"<article id=1><p>Opening.</p>{'<div class=ad>Buy</div>' * 4}<p>{LONG}</p></article>{LINKS}<article id=2>Another.</article>"
+    assert html_text.main_text(f"<div>Slogan</div>{parts}") == f"Opening. {LONG}Another."

@@ -128,18 +128,18 @@ def lines(page: str) -> tuple[list[str], list[bool], list[bool], list[int], list
 
 
 def _texts(part: np.ndarray, inside: list[bool], container: list[int], around: list[int]) -> np.ndarray:
-    """Numbers the text of each line, given the lines' parts in order: an article's parts are joined if their ends share a container."""
+    """Numbers the text of each line, given the lines' parts in order: parts are joined if their ends share a container."""
     text = np.zeros(len(part), np.int64)
     seen: dict[tuple[bool, int], int] = {}
     for k in range(len(part)):
         here = (inside[k], container[k])
         if k and part[k] == part[k - 1]:
             text[k] = text[k - 1]
-        elif inside[k] and here in seen:
+        elif here in seen:
             text[k] = seen[here]
         else:
             text[k] = k
-            if k and inside[k] and inside[k - 1]:
+            if k and inside[k] == inside[k - 1]:
                 outer, inner = sorted((container[k - 1], container[k]))
                 while inner > outer:
                     inner = around[inner]

@@ -77,3 +77,11 @@ def test_an_article_element_alone_does_not_select_the_text():
         assert html_text.main_text(f"<div><p>{LONG}</p></div>{rest}") == LONG.strip()
     parts = f"<article id=1><p>Opening.</p>{'<div class=ad>Buy</div>' * 4}<p>{LONG}</p></article>{LINKS}<article id=2>Another.</article>"
     assert html_text.main_text(f"<div>Slogan</div>{parts}") == f"Opening. {LONG}Another."
+
+
+def test_parts_of_an_article_stay_together():
+    advert = '<div class="ad"><p>Buy</p><p>this</p><p>now</p></div>'
+    for start, end in (("<p>", "</p>"), ("<section><p>", "</p></section>"), ('<div class="part">', "</div>")):
+        page = f'<div class="text">{start}Opening.{end}{LINKS}{start}{LONG}{end}{advert}{start}Closing.{end}</div>'
+        assert html_text.main_text(page) == f"Opening. {LONG}Closing."
+    assert html_text.main_text(f'<div class="slogan">Cheap and good</div>{LINKS}<div class="text"><p>{LONG}</p></div>') == LONG.strip()

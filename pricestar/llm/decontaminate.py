@@ -42,6 +42,11 @@ def postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
     return placed.join(terms, "term")
 
 
+def _different(number: Column) -> Column:
+    """How many different small numbers a group has; a repeated row of a document adds none."""
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))))
+
+
 def occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """(doc_id, start, window, length): every place where all of a window's words follow each other."""
     placed = windows.select("window", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
@@ -54,15 +59,15 @@ def occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
         "window", F.least("length", F.lit(ANCHORS)).alias("wanted"), F.explode(F.slice("ranked", 1, ANCHORS)).alias("anchor"),
     ).select("window", "wanted", "anchor.term", "anchor.offset"))
     index = checkpointed(postings(documents, side(anchors.select("term").distinct())))
-    shifted = index.join(anchors, "term").select("doc_id", (F.col("position") - F.col("offset")).alias("start"), "window", "wanted")
+    shifted = index.join(anchors, "term").select("doc_id", (F.col("position") - F.col("offset")).alias("start"), "window", "wanted", "offset")
     candidates = checkpointed(
-        shifted.where("start >= 0").groupBy("doc_id", "start", "window", "wanted").count().where("count = wanted").select("doc_id", "start", "window"))
+        shifted.where("start >= 0").groupBy("doc_id", "start", "window", "wanted").agg(_different(F.col("offset")).alias("n")).where("n = wanted").select("doc_id", "start", "window"))
 
     expected = candidates.join(side(placed), "window").select(
-        "doc_id", "start", "window", "length", (F.col("start") + F.col("offset")).alias("position"), "term")
+        "doc_id", "start", "window", "length", "offset", (F.col("start") + F.col("offset")).alias("position"), "term")
     texts = documents.join(side(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
     found = postings(texts, vocabulary).join(expected, ["doc_id", "position", "term"])
-    return found.groupBy("doc_id", "start", "window", "length").count().where("count = length").drop("count")
+    return found.groupBy("doc_id", "start", "window", "length").agg(_different(F.col("offset")).alias("n")).where("n = length").drop("n")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -121,6 +121,13 @@ def test_benchmark_windows(spark, documents, texts):
         assert tuple(got[i]) == (i, len(found), len(hit), len(where), digest, bool(hit))
 
 
+def test_repeated_rows_are_contaminated_too(spark):
+    item = " ".join(f"w{k}" for k in range(12))
+    rows = [(1, f"a {item} b")] * 2 + [(2, "a b")] * 2
+    report = decontaminate.contamination_report(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.n_hit, r.contaminated) for r in report.collect()) == [(1, 12, True)] * 2 + [(2, 0, False)] * 2
+
+
 def test_repeated_passages(documents, texts):
     seen, want = {}, {}
     for i, text in sorted(texts):

@@ -2,7 +2,8 @@
 
 Every benchmark item is cut into windows of consecutive words. The corpus is indexed by the rarest terms
 of these windows only: the index holds each such term's documents and positions. Lists of one window's terms,
-shifted by their offset in the window, are intersected; what is left is checked word by word. All steps are
+shifted by their offset in the window, are intersected; what is left is checked word by word. The same lists
+give near occurrences, where a word was inserted, left out or changed. All steps are
 DataFrame joins and aggregations; a frequent term is never looked up where the window has a rarer one.
 """
 
@@ -19,6 +20,9 @@ WINDOW = 10
 #: The window's rarest terms whose lists are intersected before the exact check.
 ANCHORS = 2
 
+#: In a near occurrence of a full window, so many of its words can lack, and so many others can lie between them.
+SLACK = 1
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,27 +51,38 @@ def _different(number: Column) -> Column:
     return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))))
 
 
-def occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """(doc_id, start, window, length): every place where all of a window's words follow each other."""
+def occurrences(documents: DataFrame, windows: DataFrame, near: bool = False) -> DataFrame:
+    """(doc_id, start, window, length): every place where all of a window's words follow each other.
+
+    With `near`, also the places where up to SLACK words of a full window lack or up to SLACK others lie between them.
+    Shorter windows have too few words for that.
+    """
+    slack = F.when(F.col("length") == WINDOW, SLACK).otherwise(0) if near else F.lit(0)
     placed = windows.select("window", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     vocabulary = side(placed.select("term").distinct())
     frequency = side(postings(documents, vocabulary).groupBy("term").count())
-    # A window with a term that the corpus lacks can't occur.
-    ranked = placed.join(frequency, "term").groupBy("window", "length").agg(
-        F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("ranked")).where(F.size("ranked") == F.col("length"))
+    # A window can't occur if the corpus lacks more of its terms than the slack allows.
+    ranked = placed.join(frequency, "term", "left" if near else "inner").groupBy("window", "length").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term"))).alias("ranked"))
+    ranked = ranked.where(F.size(F.filter("ranked", lambda term: term["count"] > 0)) >= F.col("length") - slack)
     anchors = side(ranked.select(
-        "window", F.least("length", F.lit(ANCHORS)).alias("wanted"), F.explode(F.slice("ranked", 1, ANCHORS)).alias("anchor"),
-    ).select("window", "wanted", "anchor.term", "anchor.offset"))
+        "window", "length", F.least("length", F.lit(ANCHORS)).alias("wanted"), F.explode(F.slice("ranked", F.lit(1), ANCHORS + slack)).alias("anchor"),
+    ).select("window", "length", "wanted", "anchor.term", "anchor.offset"))
     index = checkpointed(postings(documents, side(anchors.select("term").distinct())))
-    shifted = index.join(anchors, "term").select("doc_id", (F.col("position") - F.col("offset")).alias("start"), "window", "wanted", "offset")
-    candidates = checkpointed(
-        shifted.where("start >= 0").groupBy("doc_id", "start", "window", "wanted").agg(_different(F.col("offset")).alias("n")).where("n = wanted").select("doc_id", "start", "window"))
+    start = F.col("position") - F.col("offset")
+    shifted = index.join(anchors, "term").select(
+        "doc_id", (F.explode(F.sequence(start - slack, start)) if near else start).alias("start"), "window", "length", "wanted", "offset")
+    candidates = checkpointed(shifted.where(F.col("start") >= -slack).groupBy("doc_id", "start", "window", "wanted").agg(
+        _different(F.col("offset")).alias("n")).where("n >= wanted").select("doc_id", "start", "window"))
 
+    place = F.col("start") + F.col("offset")
     expected = candidates.join(side(placed), "window").select(
-        "doc_id", "start", "window", "length", "offset", (F.col("start") + F.col("offset")).alias("position"), "term")
+        "doc_id", "start", "window", "length", "offset", (F.explode(F.sequence(place, place + slack)) if near else place).alias("position"), "term")
     texts = documents.join(side(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
     found = postings(texts, vocabulary).join(expected, ["doc_id", "position", "term"])
-    return found.groupBy("doc_id", "start", "window", "length").agg(_different(F.col("offset")).alias("n")).where("n = length").drop("n")
+    # One word of the text can't stand for two of the window.
+    common = F.least(_different(F.col("offset")), _different(F.col("position") - F.col("start")))
+    return found.groupBy("doc_id", "start", "window", "length").agg(common.alias("n")).where(F.col("n") >= F.col("length") - slack).drop("n")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -99,8 +114,15 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark window occurs, with all their columns."""
+def near_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, start, length, items): where benchmark windows occur exactly or nearly, and the ids of their items."""
     windows = checkpointed(benchmark_windows(benchmark))
-    found = side(occurrences(documents.select("doc_id", "text"), windows).select("doc_id").distinct())
-    return documents.join(found, "doc_id", "left_anti")
+    return occurrences(documents.select("doc_id", "text"), windows, near=True).join(side(windows.select("window", "items")), "window").drop("window")
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in which no benchmark window occurs, not even nearly, with all their columns."""
+    # Without ids for all documents, their texts tell them apart.
+    key = F.col("doc_id") if documents.where("doc_id IS NULL").isEmpty() else F.md5(F.coalesce("text", F.lit("")))
+    found = side(near_passages(documents.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("found")).distinct())
+    return documents.join(found, key == F.col("found"), "left_anti")

@@ -128,6 +128,20 @@ def test_repeated_rows_are_contaminated_too(spark):
     assert sorted((r.doc_id, r.n_hit, r.contaminated) for r in report.collect()) == [(1, 12, True)] * 2 + [(2, 0, False)] * 2
 
 
+def test_passages_with_changed_words_are_near(spark):
+    item = [f"w{k}" for k in range(40)]
+    changed = ["new" if k % 10 == 4 else word for k, word in enumerate(item)]
+    inserted = [w for k, word in enumerate(item) for w in ([word, "new"] if k % 8 == 4 else [word])]
+    left_out = [word for k, word in enumerate(item) if k % 10 != 4]
+    far = [w for word in item for w in (word, "new")]
+    texts = [item, changed, inserted, left_out, far, item[:8], item[::-1], ["x", "y"], ["x", "new", "y"]]
+    documents = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "x y")], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.near_passages(documents, benchmark).collect()} == {0, 1, 2, 3, 7}
+    assert {r.doc_id for r in decontaminate.drop_contaminated(documents, benchmark).collect()} == {4, 5, 6, 8}
+    assert {r.doc_id for r in decontaminate.contamination_report(documents, benchmark).where("contaminated").collect()} == {0, 7}
+
+
 def test_repeated_passages(documents, texts):
     seen, want = {}, {}
     for i, text in sorted(texts):

@@ -24,13 +24,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the long passages that an earlier one has. A text can end up empty."""
-    texts = repeated_passages.remove_repeats(docs).select("doc_id", "text")
-    joined = docs.drop("text", "n_chars").join(texts, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-    return joined.select(docs.columns)
+    others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
+    texts = repeated_passages.remove_repeats(docs, others).withColumn("n_chars", F.length("text").cast("long"))
+    return texts.select("doc_id", "text", "n_chars", *(["carried.*"] if others else [])).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
+    """Documents without a passage of a benchmark item, also if single words of it were changed."""
     return decontaminate.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -11,11 +11,12 @@ hashes of the windows themselves decide.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from pricestar.llm.joins import free_disk, side
 from pricestar.llm.textbatch import Words, mix, ngrams, random_words, slices, without_ranges
@@ -160,7 +161,7 @@ def suspect_ranges(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(doc_id) of texts that an earlier document equals; for the others, (doc_id, ranges) of windows whose symbol another one has."""
     texts = checkpointed(described(documents))
     first = texts.groupBy("text_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = side(texts.select("doc_id", "text_id").join(first, "text_id").where("doc_id > first").select("doc_id"))
+    copies = side(texts.select("doc_id", "text_id").join(first, "text_id").where("doc_id > first").select("doc_id").distinct())
     places = texts.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("places").alias("place")).select("doc_id", "place.*")
     shared = places.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("symbol")
     return copies, checkpointed(places.join(shared, "symbol").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
@@ -185,12 +186,14 @@ def repeats(documents: DataFrame) -> DataFrame:
         copies.select("doc_id", F.lit(True).alias("whole"), F.array().cast("array<struct<start: int, end: int>>").alias("ranges")))
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """(doc_id, text, n_words, n_removed): each text without the words in windows that a document with a smaller id has.
 
-    The white space after a removed word goes with it. Null stays null, with no words. Ids must be distinct.
+    The white space after a removed word goes with it. Null stays null, with no words. Rows with one id must be equal;
+    those without an id stay as they are. The columns named in `carried` are added as a struct of that name.
     """
-    rows = documents.select("doc_id", "text").join(checkpointed(repeats(documents)), "doc_id", "left")
+    others = [F.struct(*carried).alias("carried")] if carried else []
+    rows = documents.select("doc_id", "text", *others).join(checkpointed(repeats(documents)), "doc_id", "left")
     free_disk(documents.sparkSession)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,10 +212,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             text_end = np.repeat(words.offsets[1:], words.per_text)
             next_word = np.minimum(np.append(words.start[1:], len(words.data))[: len(words)], text_end)
             texts = without_ranges(column, words.start[gone], next_word[gone])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), texts, pa.array(words.per_text), pa.array(np.diff(total[words.first]))], ["doc_id", "text", "n_words", "n_removed"])
+            columns = {"doc_id": part.column("doc_id"), "text": texts, "n_words": pa.array(words.per_text), "n_removed": pa.array(np.diff(total[words.first]))}
+            yield pa.RecordBatch.from_pydict(columns | ({"carried": part.column("carried")} if carried else {}))
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(removed, f"doc_id {kind}, text string, n_words long, n_removed long")
+    kind = StructType([rows.schema["doc_id"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
+    return rows.mapInArrow(removed, kind.add(rows.schema["carried"]) if carried else kind)
 
 
 def removal_report(documents: DataFrame) -> DataFrame:

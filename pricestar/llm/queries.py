@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricestar.llm import bpe, decontaminate, html_text, language_id, near_duplicates, pieces, quality_model, quality_rules, repeated_passages, token_counts, warc
+from pricestar.llm import bpe, decontaminate, html_text, language_id, near_duplicates, pieces, quality_model, quality_rules, repeated_passages, source_divergence, token_counts, url_filter, warc
 from pricestar.session import scratch_path
 from pricestar.sources.tables import read_table
 
@@ -57,3 +57,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the long passages that earlier documents have."""
     return repeated_passages.removal_report(read_table(spark, data_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the address of every page is allowed."""
+    return url_filter.verdicts(read_table(spark, data_dir, "pages"))
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence.audit(read_table(spark, data_dir, "documents"))

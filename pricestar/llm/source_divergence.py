@@ -137,15 +137,17 @@ def pair_corrections(rows: DataFrame) -> DataFrame:
         entries, node, parent = tree(row, depth, lang.indices.to_numpy()[row], source, share)
         words = np.zeros(len(entries), np.int64)
         np.add.at(words, node, part.column("words").to_numpy()[row])
-        lang_of, source, share, zero = lang.indices.to_numpy()[row[entries]], source[entries], share[entries], zero[entries]
+        sources = int(source.max(initial=0)) + 1
+        lang_of, source, share, zero = lang.indices.to_numpy()[row[entries]].astype(np.int64), source[entries], share[entries], zero[entries]
         below, above = np.arange(len(entries)), parent
         while len(below := below[above >= 0]):
             above = above[above >= 0]
             value = _distances(share[below], share[above]) - _distances(share[below], zero[above]) - _distances(zero[below], share[above]) + _distances(zero[below], zero[above])
-            keys, place = np.unique(np.stack([lang_of[below], source[above], source[below]]), axis=1, return_inverse=True)
-            total = np.zeros(keys.shape[1], np.int64)
-            np.add.at(total, place.ravel(), value * words[below])
-            yield pa.RecordBatch.from_arrays([lang.dictionary.take(pa.array(keys[0])), *(pa.array(x) for x in (keys[1], keys[2], total))], ["lang", "one", "two", "value"])
+            keys, place = np.unique((lang_of[below] * sources + source[above]) * sources + source[below], return_inverse=True)
+            total = np.zeros(len(keys), np.int64)
+            np.add.at(total, place, value * words[below])
+            yield pa.RecordBatch.from_arrays(
+                [lang.dictionary.take(pa.array(keys // sources**2)), *(pa.array(x) for x in (keys // sources % sources, keys % sources, total))], ["lang", "one", "two", "value"])
             above = parent[above]
 
     ordered = rows.repartitionByRange("lang", "entries").sortWithinPartitions("lang", "entries")
@@ -177,11 +179,10 @@ def audit(documents: DataFrame) -> DataFrame:
     language's share. Null texts, languages and sources count as empty ones, and repeated rows as documents of their own. A
     language without kept words has distances of 0.
     """
-    counts = term_counts(documents)
-    terms = checkpointed(counts.groupBy("lang", "term").agg(
-        F.sum("docs").alias("docs"), F.sum("n").alias("total"), F.collect_list(F.struct("source", "n")).alias("found")).where(F.col("docs") >= LEAST_DOCUMENTS))
+    counts = checkpointed(term_counts(documents))
+    terms = checkpointed(counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("total")).where(F.col("docs") >= LEAST_DOCUMENTS).drop("docs"))
     langs = terms.groupBy("lang").agg(F.count("*").alias("vocabulary"), F.sum("total").alias("total"))
-    found = terms.select("lang", "term", "total", F.inline("found"))
+    found = checkpointed(counts.drop("docs").join(terms, ["lang", "term"]))
     sums = found.groupBy("lang", "source").agg(F.sum("n").alias("own"))
     size = F.coalesce("own", F.lit(0)) + 2 * F.col("vocabulary")
     groups = documents.select(*_named()).distinct().join(sums, ["lang", "source"], "left").join(langs, "lang", "left").select(

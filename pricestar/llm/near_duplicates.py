@@ -5,7 +5,8 @@
 2. Inverted lists over sketch values give overlaps. Similar documents share many values, so each document is
    listed only under its rarest ones, as many as leave it no way to miss a partner. A passage that
    many documents quote is thus no reason to compare them.
-3. Documents that meet in a list form families. Within a family, links are confirmed on the full sets.
+3. Documents that meet in a list form families. Within a family, pairs that the union of their sketches shows to be
+   too different are left out, and links of the others are confirmed on the full sets.
 4. Connected links are groups; each document gets the smallest id of its group.
 
 No step needs all pairs of a group, a whole group in one task, or anything of corpus size on the driver.
@@ -89,6 +90,15 @@ def families(listed: DataFrame) -> DataFrame:
     return smallest_reachable(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
+def alike(sketches: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Whether the sets of full sketches can be similar to another one: of the smallest hashes of both together, enough are in both."""
+    union = np.sort(np.concatenate([sketches, np.broadcast_to(sketch, sketches.shape)], axis=1), axis=1)
+    again = union[:, 1:] == union[:, :-1]
+    # The hashes up to a common one without their repeats.
+    rank = np.arange(2, union.shape[1] + 1) - np.cumsum(again, axis=1)
+    return (again & (rank <= SKETCH)).sum(axis=1) >= LEAST_COMMON
+
+
 def similar(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that join the same sets as all pairs with enough common shingles do; pairs already joined are skipped."""
     size = np.array([len(s) for s in sets])
@@ -98,6 +108,9 @@ def similar(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     members = {k: [k] for k in range(len(sets))}
     lists: dict[int, list[int]] = {}
     marked = np.zeros(len(frequency), bool)
+    # Numbers of elements are in the order of their hashes; sets with fewer are filled up with numbers of their own.
+    places = ends[:-1, None] + np.arange(SKETCH)
+    sketch = np.where(np.arange(SKETCH) < size[:, None], element[np.minimum(places, len(element) - 1)], len(frequency) + places)
     links = []
     for k in np.argsort(size, kind="stable").tolist():
         own = element[ends[k] : ends[k + 1]]
@@ -107,6 +120,7 @@ def similar(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         for e in rarest:
             lists.setdefault(e, []).append(k)
         met = met[(100 * size[met] >= PERCENT * size[k])]
+        met = met[(size[met] < SKETCH) | alike(sketch[met], sketch[k])]
         if not len(met):
             continue
         marked[own] = True
@@ -128,7 +142,7 @@ def confirmed_links(cells: DataFrame) -> DataFrame:
 
     def linked(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").combine_chunks()
-        sets = [np.asarray(s.values.to_numpy(zero_copy_only=False)) for s in table.column("shingles").combine_chunks()]
+        sets = [s.values.to_numpy().view(np.uint64) for s in table.column("shingles").combine_chunks()]
         links = np.array(similar(sets), np.int64).reshape(-1, 2)
         return pa.table({"src": ids.take(pa.array(links[:, 0])), "dst": ids.take(pa.array(links[:, 1]))})
 
@@ -150,26 +164,31 @@ def links(documents: DataFrame, sets: DataFrame) -> DataFrame:
         F.col("weight") < CELL_SHINGLES, F.struct(F.lit(None).cast(members.schema["family"].dataType).alias("family"), F.pmod(F.xxhash64("family"), F.lit(buckets)).alias("part"), F.lit(0).cast("long").alias("guests")),
     ).otherwise(F.struct("family", cell.alias("part"), F.lit(0).cast("long").alias("guests"))).alias("cell")))
 
-    texts = checkpointed(_with_shingles(documents.select("doc_id", "text").join(side(placed.select("doc_id", "cell")), "doc_id")))
+    def sets_of(cells: DataFrame) -> DataFrame:
+        return _with_shingles(documents.select("doc_id", "text").join(cells, "doc_id"))
+
+    # Full sets are made anew where they are needed: they take more room than the texts.
+    texts = sets_of(side(placed.select("doc_id", "cell")))
     split = placed.where(F.col("weight") >= CELL_SHINGLES)
     if split.isEmpty():
         return confirmed_links(texts)
-    parts = checkpointed(split.select("family", "cell").distinct())
-    typical = texts.join(split.where("doc_id = typical").select("doc_id", "family"), "doc_id").drop("cell").join(parts, "family").select("doc_id", "cell", "shingles")
-    near = checkpointed(confirmed_links(texts.unionByName(typical).distinct()))
+    parts = side(split.select("family", "cell").distinct())
+    typical = side(split.where("doc_id = typical").select("doc_id", "family", F.col("cell").alias("own")))
+    typical = sets_of(typical).join(parts, "family").where("cell <> own").select("doc_id", "cell", "shingles")
+    near = checkpointed(confirmed_links(texts.unionByName(typical)))
     # Documents that aren't linked with the typical one yet meet all others of their family, as guests in every cell.
     group = smallest_reachable(near)
     group = split.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     core = group.where("doc_id = typical").select("family", F.col("component").alias("core"))
-    guests = group.join(core, "family").where("component <> core").select("doc_id", "family")
+    guests = group.join(core, "family").where("component <> core").select("doc_id", "family", F.col("cell").alias("own"))
     guests = guests.join(sets.select("doc_id", "n_shingles"), "doc_id")
     lots = guests.groupBy("family").agg((F.lit(1) + F.floor(F.sum("n_shingles") / CELL_SHINGLES)).alias("lots"))
-    guests = checkpointed(guests.join(lots, "family").withColumn("lot", 1 + F.pmod(F.xxhash64("doc_id"), F.col("lots"))))
-    rooms = parts.join(lots, "family").select("family", "cell", F.explode(F.sequence(F.lit(1).cast("long"), "lots")).alias("lot"))
+    guests = side(guests.join(lots, "family").select("doc_id", "family", "own", (1 + F.pmod(F.xxhash64("doc_id"), F.col("lots"))).alias("lot")))
+    rooms = side(parts.join(lots, "family").select("family", "cell", F.explode(F.sequence(F.lit(1).cast("long"), "lots")).alias("lot")))
     room = F.struct("cell.family", "cell.part", F.col("lot").alias("guests")).alias("cell")
-    hosts = texts.join(rooms, "cell").select("doc_id", room, "shingles")
-    visitors = texts.drop("cell").join(guests, "doc_id").join(rooms, ["family", "lot"]).select("doc_id", room, "shingles")
-    return near.unionByName(confirmed_links(hosts.unionByName(visitors).distinct()))
+    hosts = sets_of(side(placed.select("doc_id", "cell").join(rooms.select("cell").distinct(), "cell"))).join(rooms, "cell").select("doc_id", room, "shingles")
+    visitors = sets_of(guests).join(rooms, ["family", "lot"]).where("cell <> own").select("doc_id", room, "shingles")
+    return near.unionByName(confirmed_links(hosts.unionByName(visitors)))
 
 
 def _with_shingles(documents: DataFrame) -> DataFrame:

@@ -162,3 +162,13 @@ def test_empty_tables(spark, documents):
     for found in (bpe.encode(none, bpe.read_vocabulary()), token_counts.count_tokens(none, vocabulary), quality_rules.assess(none), near_duplicates.groups(none),
                   repeated_passages.remove_repeats(none), decontaminate.contamination_report(none, spark.createDataFrame([], "item_id long, text string"))):
         assert found.count() == 0
+
+
+def test_groups_in_one_family_that_share_a_passage(spark, monkeypatch):
+    """Made-up texts of many groups that all quote one passage: most aren't linked with the family's most typical text."""
+    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", 400)
+    monkeypatch.setattr(near_duplicates, "LEAST_COMMON", 1)  # documents are listed under all their values, so that the passage joins them
+    quoted = " ".join(f"q{k}" for k in range(30))
+    rows = [(100 * group + copy, f"{quoted} " + " ".join(f"w{group}x{k}" for k in range(90)) + f" end{copy}") for group in range(12) for copy in range(1, 4)]
+    got = near_duplicates.groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(doc_id, doc_id // 100 * 100 + 1) for doc_id, _ in rows}

@@ -27,8 +27,11 @@ SCALE, EXTRA = 1_000_000_000, 2
 #: Words in a report on what sets a source apart.
 TOP = 10
 
-#: Sources with their shares that a task has in one tree.
-TREE_NODES = 1 << 20
+#: Sources with their shares that a task has in one tree, and that it gets on average.
+TREE_NODES, TASK_NODES = 1 << 20, 100_000
+
+#: Entries of a row by which rows are divided among tasks. Whole rows would make a large sample on the driver.
+RANGE_ENTRIES = 5
 
 _LETTERS = np.full(256, ord(" "), np.uint8)
 for _first, _last in ((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
@@ -111,7 +114,7 @@ def tree(row: np.ndarray, depth: np.ndarray, *values: np.ndarray) -> tuple[np.nd
     return entries, number[node], parent
 
 
-def pair_corrections(rows: DataFrame) -> DataFrame:
+def pair_corrections(rows: DataFrame, tasks: int) -> DataFrame:
     """(lang, one, two, value): what words that both sources of a pair have change in their distance, in parts to be summed.
 
     Rows are (lang, entries, words), each with its own entries (number, share, zero) in the order of their numbers: the source, its share,
@@ -150,7 +153,7 @@ def pair_corrections(rows: DataFrame) -> DataFrame:
                 [lang.dictionary.take(pa.array(keys // sources**2)), *(pa.array(x) for x in (keys // sources % sources, keys % sources, total))], ["lang", "one", "two", "value"])
             above = parent[above]
 
-    ordered = rows.repartitionByRange("lang", "entries").sortWithinPartitions("lang", "entries")
+    ordered = rows.repartitionByRange(tasks, "lang", F.slice("entries", 1, RANGE_ENTRIES)).sortWithinPartitions("lang", "entries")
     return ordered.mapInArrow(corrected, "lang string, one long, two long, value long")
 
 
@@ -158,7 +161,7 @@ def _pairs(groups: DataFrame, kept: DataFrame) -> DataFrame:
     """(lang, source, item, value): the distance of every two sources of a language, in both directions."""
     entry = F.struct("number", "share", "zero")
     rows = kept.groupBy("lang", "term").agg(F.sort_array(F.collect_list(entry)).alias("entries")).groupBy("lang", "entries").agg(F.count("*").alias("words"))
-    common = pair_corrections(rows)
+    common = pair_corrections(rows, 1 + kept.count() // TASK_NODES)
     other = groups.select("lang", F.col("number").alias("two"), F.col("zero").alias("other_zero"))
     both = groups.withColumnRenamed("number", "one").join(other, "lang").where("one <> two")
     neither = both.select("lang", "one", "two", (F.col("vocabulary") * _distance(F.col("zero"), F.col("other_zero"))).alias("value"))

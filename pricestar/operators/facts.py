@@ -2,7 +2,8 @@
 
 The fact is every staging row with a date key, three surrogate ids looked up
 by attribute equality, and three columns computed over each series ordered
-by (created_for, released_on, key, currency_id), NULL largest:
+by created_for, released_on, key, the other copied columns as the fact lists
+them, and the looked-up ids, NULL largest:
 
 * ``rn_in_series`` numbers rows from 1 starting at the last,
 * ``prev_mid`` is the preceding row's mid (NULLs not skipped),
@@ -50,19 +51,19 @@ def lookup_all_ids(staging: DataFrame, logistic: DataFrame, trade: DataFrame, me
     return lookup_id(rows, metrics, DIM_METRICS, null_safe)
 
 
-# Columns that settle the order of rows equal in date, release, key and
-# currency id, so that the two window levels agree on which row is last.
-TIE_BREAK = (
-    "assessment_mid", "logistic_id", "trade_id", "commodity_id", "location_id",
-    "assessment_low", "assessment_high", "assessment_low_delta", "assessment_mid_delta",
-    "assessment_high_delta", "is_estimated", "assessment_high_precision",
-    "assessment_high_delta_precision", "assessment_low_precision", "assessment_low_delta_precision",
-    "mid_precision", "mid_delta_precision",
-)
+#: Columns that the fact computes rather than copies.
+COMPUTED = ("time_id", "logistic_id", "trade_id", "currency_id", "rn_in_series", "prev_mid", "mid_change")
+
+#: What orders the rows of one series and date: release, key and the other copied columns.
+SERIES_ORDER = ("released_on", "key", *(c for c in FACT_COLUMNS if c not in (
+    "released_on", "key", "series_key", "created_for", *COMPUTED)))
+
+#: Ids that settle what remains. Rows that they tell apart have the same mid.
+TIE_BREAK = ("logistic_id", "trade_id", "currency_id")
 
 
 def series_window_columns(rows: DataFrame, value: str = "assessment_mid",
-                          order: tuple[str, ...] = ("released_on", "key", "currency_id"),
+                          order: tuple[str, ...] = SERIES_ORDER,
                           date: str = "created_for", series: str = "series_key",
                           tie_break: tuple[str, ...] = TIE_BREAK,
                           block_rows: DataFrame | None = None) -> DataFrame:
@@ -89,8 +90,8 @@ def series_window_columns(rows: DataFrame, value: str = "assessment_mid",
     )
 
     # Level 2: one narrow row per block -- its size and its last row's value --
-    # ranked within the series. Rows tied on (order, value) share the value,
-    # so the last value does not depend on the remaining tie-break columns.
+    # ranked within the series. Rows tied on the order share the value, which
+    # is part of it, so the last value does not depend on the tie-break columns.
     # Rows after a block = series total - running total, both linear frames.
     summary = block_of(block_rows if block_rows is not None else rows).groupBy("_blk").agg(
         F.count(F.lit(1)).alias("_bcnt"),
@@ -121,17 +122,16 @@ def assemble_fact(staging: DataFrame, logistic: DataFrame, trade: DataFrame, met
     Nothing is filtered or deduplicated: one row per staging row and matching
     currency row, or one row when none matches.
     """
-    needed = [c for c in FACT_COLUMNS if c not in ("time_id", "logistic_id", "trade_id", "currency_id",
-                                                      "rn_in_series", "prev_mid", "mid_change")]
+    needed = [c for c in FACT_COLUMNS if c not in COMPUTED]
     lookups = set(DIM_LOGISTIC.lookup + DIM_TRADE.lookup + DIM_METRICS.lookup)
     base = staging.select(*needed, *sorted(lookups - set(needed)))
     rows = lookup_all_ids(base, logistic, trade, metrics, null_safe)
     rows = rows.withColumn("time_id", date_key("created_for"))
-    # The block summary needs only the ordering columns; the logistic and
+    # The block summary needs only the copied columns; the logistic and
     # trade lookups match at most one row each, so only the currency lookup
     # can change the number of rows.
     narrow = lookup_id(
-        staging.select("series_key", "created_for", "released_on", "key", "assessment_mid", *DIM_METRICS.lookup),
+        staging.select(*needed, *DIM_METRICS.lookup),
         metrics, DIM_METRICS, null_safe,
     )
     rows = series_window_columns(rows, block_rows=narrow)

@@ -221,14 +221,15 @@ def correction_pairs(staging: DataFrame) -> DataFrame:
     """Each corrected price beside the original assessment it replaced.
 
     Per (series, date): the original is the earliest-released row whose
-    status is not 'Corrected' (NULL release last, then smallest key); the
-    correction is the latest-released 'Corrected' row (NULL release lowest,
-    then greatest key).
+    status is not 'Corrected' (then smallest key); the correction is the
+    latest-released 'Corrected' row (then greatest key). A NULL release is
+    later than any other. Of rows still tied, the one with the greatest mid counts.
     """
     corrected = F.col("publish_status") == "Corrected"
     is_corr = F.coalesce(corrected, F.lit(False))
-    orig_order = F.when(~is_corr, F.struct(F.col("released_on").isNull(), "released_on", "key"))
-    corr_order = F.when(is_corr, F.struct("released_on", "key"))
+    orig_order = F.when(~is_corr, F.struct(F.col("released_on").isNull(), "released_on", "key",
+                                         F.col("assessment_mid").isNull(), -F.col("assessment_mid")))
+    corr_order = F.when(is_corr, F.struct(F.col("released_on").isNull(), "released_on", "key", "assessment_mid"))
     rows = staging.where(F.col("series_key").isNotNull() & F.col("created_for").isNotNull())
     picked = rows.groupBy("series_key", "created_for").agg(
         F.min_by(F.struct("key", "assessment_mid"), orig_order).alias("_o"),

@@ -80,8 +80,8 @@ def approx_release_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series holding the most assessment rows."""
-    return analytics.top_series(price_assessments(spark, data_dir), 20)
+    """The 50 series holding the most assessment rows."""
+    return analytics.top_series(price_assessments(spark, data_dir), 50)
 
 
 # -------------------------------------------------------- expected results as SQL

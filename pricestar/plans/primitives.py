@@ -89,9 +89,9 @@ def csv_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- layers and tables
 
 def layer_reset(spark: SparkSession, data_dir: str, namespace: str = "pricestar_layers") -> DataFrame:
-    """Create the staging and warehouse layers, stage the assessments; rows per layer table."""
+    """Create the staging and warehouse layers anew, stage the assessments; rows per layer table."""
     wh = Warehouse(spark, namespace)
-    wh.reset()
+    wh.empty()
     counts = wh.replace({STAGING_TABLE: price_assessments(spark, data_dir)}, staging=True)
     return counts_frame(spark, {f"{wh.staging_ns}.{k}": v for k, v in counts.items()}, "table_name")
 

@@ -190,12 +190,12 @@ FROM v GROUP BY 1, 2 HAVING count(*) >= 2
 CORRECTION_AUDIT_SQL = """
 WITH o AS (
   SELECT series_key, created_for, key, assessment_mid, row_number() OVER (PARTITION BY series_key, created_for
-         ORDER BY released_on NULLS LAST, key) AS rn
+         ORDER BY released_on NULLS LAST, key, assessment_mid DESC NULLS LAST) AS rn
   FROM price_assessments WHERE publish_status IS DISTINCT FROM 'Corrected'
     AND series_key IS NOT NULL AND created_for IS NOT NULL),
 c AS (
   SELECT series_key, created_for, key, assessment_mid, row_number() OVER (PARTITION BY series_key, created_for
-         ORDER BY released_on DESC NULLS LAST, key DESC) AS rn
+         ORDER BY released_on DESC NULLS FIRST, key DESC, assessment_mid DESC NULLS LAST) AS rn
   FROM price_assessments WHERE publish_status = 'Corrected' AND series_key IS NOT NULL AND created_for IS NOT NULL)
 SELECT o.series_key, o.created_for, o.key AS original_key, c.key AS corrected_key, o.assessment_mid AS original_mid,
        c.assessment_mid AS corrected_mid, c.assessment_mid - o.assessment_mid AS change

@@ -20,7 +20,7 @@ from pricestar.operators.dimensions import (
     surrogate_dimensions,
     time_dimension,
 )
-from pricestar.operators.facts import assemble_fact, lookup_id, series_window_columns
+from pricestar.operators.facts import SERIES_ORDER, assemble_fact, lookup_id, series_window_columns
 from pricestar.functions.columns import date_key
 from pricestar.schema import (
     DimensionSpec,
@@ -181,13 +181,13 @@ def series_price_changes(spark: SparkSession, data_dir: str, series_key: str = D
     """Price changes of one series.
 
     The series filter reaches the staging scan, and only the columns that
-    order the series are read: rows tied on date, release, key, currency id
-    and mid share their date and change, so no further tie-break can alter
-    the (date, change) pairs reported.
+    order the series are read. Rows that are equal in all of them share their
+    mid, so the ids that would settle their order can't alter the (date, change)
+    pairs reported.
     """
     star = star_from(spark, data_dir)
     rows = star.staging.where(F.col("series_key") == series_key).select(
-        "key", "series_key", "created_for", "released_on", "assessment_mid", *DIM_METRICS.lookup
+        "series_key", "created_for", *SERIES_ORDER, *DIM_METRICS.lookup
     )
     rows = lookup_id(rows, star.metrics.for_lookup(), DIM_METRICS)
     return reports.series_price_changes(series_window_columns(rows, tie_break=()), series_key)
@@ -246,13 +246,14 @@ fact AS (
     FROM (
       SELECT *, count(*) OVER (PARTITION BY series_key) AS cnt,
              row_number() OVER (PARTITION BY series_key ORDER BY created_for NULLS LAST,
-               released_on NULLS LAST, key NULLS LAST, currency_id NULLS LAST, assessment_mid NULLS LAST,
-               logistic_id NULLS LAST, trade_id NULLS LAST, commodity_id NULLS LAST, location_id NULLS LAST,
-               assessment_low NULLS LAST, assessment_high NULLS LAST, assessment_low_delta NULLS LAST,
-               assessment_mid_delta NULLS LAST, assessment_high_delta NULLS LAST, is_estimated NULLS LAST,
-               assessment_high_precision NULLS LAST, assessment_high_delta_precision NULLS LAST,
-               assessment_low_precision NULLS LAST, assessment_low_delta_precision NULLS LAST,
-               mid_precision NULLS LAST, mid_delta_precision NULLS LAST) AS pos
+               released_on NULLS LAST, key NULLS LAST, commodity_id NULLS LAST, location_id NULLS LAST,
+               is_estimated NULLS LAST, assessment_high_precision NULLS LAST,
+               assessment_high_delta_precision NULLS LAST, assessment_low_precision NULLS LAST,
+               assessment_low_delta_precision NULLS LAST, mid_precision NULLS LAST,
+               mid_delta_precision NULLS LAST, assessment_low NULLS LAST, assessment_low_delta NULLS LAST,
+               assessment_mid NULLS LAST, assessment_mid_delta NULLS LAST, assessment_high NULLS LAST,
+               assessment_high_delta NULLS LAST, logistic_id NULLS LAST, trade_id NULLS LAST,
+               currency_id NULLS LAST) AS pos
       FROM fact_ids)))
 """
 

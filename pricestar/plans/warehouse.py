@@ -11,6 +11,7 @@ the inputs.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import time
 import uuid
@@ -19,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricestar.functions.columns import bounded_text
 from pricestar.operators import reports
@@ -39,6 +41,7 @@ from pricestar.schema import (
     DIM_TRADE,
     STAGING_LENGTH_LIMITS,
     STAGING_NAMES,
+    STAGING_SCHEMA,
     SURROGATE_DIMENSIONS,
 )
 from pricestar.session import checkpointed
@@ -52,6 +55,10 @@ REPORTS = ["delivery_timeframe_counts", "trade_terms_counts", "currency_counts",
 STAGING_TABLE = "price_assessments"
 
 
+#: Tables written by this process, which it may delete again.
+_WRITTEN: set[str] = set()
+
+
 def _run_id() -> str:
     return f"{time.strftime('%Y%m%d%H%M%S')}_{uuid.uuid4().hex[:8]}"
 
@@ -73,6 +80,22 @@ class Warehouse:
         for ns in (self.namespace, self.staging_ns):
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
 
+    def empty(self) -> None:
+        """Start both layers anew: no published table remains in either.
+
+        Tables that this process wrote are dropped. Those of earlier runs and of
+        others are only withdrawn from readers, if they were published here.
+        """
+        self.reset()
+        for ns in (self.namespace, self.staging_ns):
+            for t in self.spark.catalog.listTables(ns):
+                name = f"{ns}.{t.name}"
+                if t.tableType == "VIEW" and not t.isTemporary:
+                    self.spark.sql(f"DROP VIEW IF EXISTS {name}")
+                elif name in _WRITTEN:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+                    _WRITTEN.discard(name)
+
     def name(self, table: str, staging: bool = False) -> str:
         return f"{self.staging_ns if staging else self.namespace}.{table}"
 
@@ -87,6 +110,7 @@ class Warehouse:
     def write_version(self, table: str, df: DataFrame, run: str, staging: bool = False) -> str:
         """Write ``df`` as a new version of ``table``; nothing is published yet."""
         versioned = self.name(f"{table}__{run}", staging)
+        _WRITTEN.add(versioned)
         df.write.format("parquet").mode("errorifexists").saveAsTable(versioned)
         return versioned
 
@@ -166,8 +190,10 @@ def write_fact(wh: Warehouse, staging: DataFrame, run: str) -> dict[str, str]:
         df = wh.spark.table(versions[spec.name])
         return F.broadcast(df) if numbered[spec.name].rows <= BROADCAST_MAX_ROWS else df
 
-    keyed = staging.withColumn("key", bounded_text("key", STAGING_LENGTH_LIMITS["key"], "fact_price.key"))
-    fact = assemble_fact(keyed, stored(DIM_LOGISTIC), stored(DIM_TRADE), stored(DIM_METRICS))
+    bounded = staging.withColumns({
+        c: bounded_text(c, STAGING_LENGTH_LIMITS[c], f"fact_price.{c}") for c in ("key", "series_key", "commodity_id")
+    })
+    fact = assemble_fact(bounded, stored(DIM_LOGISTIC), stored(DIM_TRADE), stored(DIM_METRICS))
     versions["fact_price"] = wh.write_version("fact_price", fact, run)
     return versions
 
@@ -372,19 +398,52 @@ def stored_fact(spark: SparkSession, data_dir: str, namespace: str = "pricestar_
     return wh.table("fact_price")
 
 
-def stored_delivery(spark: SparkSession, data_dir: str, namespace: str = "pricestar_delivery") -> DataFrame:
-    """Load the delivered files into the staging table; its rows.
+#: A delivery's rows and its files, with the delivery's id.
+_DELIVERED = {
+    "delivered_rows": STAGING_SCHEMA,
+    "delivered_files": StructType().add("file_name", "string").add("landed_at", "timestamp_ntz").add(
+        "data_lines", "long").add("bad_lines", "long").add("status", "string"),
+}
+
+
+def append_delivery(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Append the rows of newly delivered files to the staging table; all its rows.
 
-    ``delivered_files`` beside it records which file copies were loaded or rejected.
+    A file name that any earlier delivery had adds nothing. ``delivered_files``
+    records every file copy and whether it was loaded. It is written after the
+    rows, and only rows of the deliveries in it are staged: those of a run that
+    stopped part-way stay invisible, and the next run loads its files again.
     """
-    wh = Warehouse(spark, namespace)
     wh.reset()
-    lines = feed_lines(spark, data_dir)
-    files = checkpointed(feed.file_summary(lines))
-    wh.replace({STAGING_TABLE: feed.load_strict(lines, summary=files), "delivered_files": files}, staging=True)
+    for table, schema in _DELIVERED.items():
+        if not wh.exists(table, staging=True):
+            wh.spark.catalog.createTable(wh.name(table, staging=True), source="parquet",
+                                         schema=StructType([*schema]).add("delivery", "string"))
+    known = checkpointed(wh.table("delivered_files", staging=True).select("file_name", "landed_at"))
+    new = lines.join(known, ["file_name", "landed_at"], "left_anti")
+    again = known.select("file_name", F.lit(True).alias("again")).distinct()
+    status = F.when((F.col("status") == "loaded") & F.col("again"), "duplicate").otherwise(F.col("status"))
+    files = checkpointed(feed.file_summary(new).join(again, "file_name", "left").withColumn("status", status))
+    if not files.isEmpty():
+        delivery = F.lit(_run_id()).alias("delivery")
+        for table, rows in (("delivered_rows", feed.load_strict(new, summary=files)), ("delivered_files", files)):
+            rows.select(*_DELIVERED[table].names, delivery).write.insertInto(wh.name(table, staging=True))
+    wh.spark.sql(f"""
+        CREATE OR REPLACE VIEW {wh.name(STAGING_TABLE, staging=True)} AS
+        SELECT {", ".join(f"`{c}`" for c in STAGING_NAMES)} FROM {wh.name("delivered_rows", staging=True)}
+        WHERE delivery IN (SELECT delivery FROM {wh.name("delivered_files", staging=True)})""")
     return wh.table(STAGING_TABLE, staging=True)
 
 
+def stored_delivery(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Load the delivered files that are new into the staging table; all its rows.
+
+    Each folder of deliveries has a staging table of its own unless ``namespace`` names one.
+    """
+    own = hashlib.sha256(table_path(data_dir, "feed_lines").encode()).hexdigest()[:12]
+    return append_delivery(Warehouse(spark, namespace or f"pricestar_delivery_{own}"), feed_lines(spark, data_dir))
+
+
 def stored_quarantine(spark: SparkSession, data_dir: str, namespace: str = "pricestar_delivery") -> DataFrame:
     """Store the bad lines of the delivered files, each with its first fault, for repair; the stored lines."""
     wh = Warehouse(spark, namespace)

@@ -81,12 +81,8 @@ def test_top_series_holds_heavy_hitters(spark, odd_dir):
     exact = dict(con.execute("SELECT series_key, count(*) FROM price_assessments WHERE series_key IS NOT NULL "
                              "GROUP BY 1").fetchall())
     got = {r[0]: r[1] for r in jobs.approx_top_series(spark, odd_dir).collect()}
-    assert len(got) <= 20
-    heavy = [k for k, v in exact.items() if v > 0.02 * total]
-    if len(heavy) <= 20:
-        assert set(heavy) <= set(got)
-    else:
-        # More heavy series than the 20 rows allowed: the 20 heaviest are shown.
-        assert min(got.values()) >= sorted(exact.values(), reverse=True)[19]
+    assert len(got) == min(50, len(exact))
+    assert {k for k, v in exact.items() if v > 0.02 * total} <= set(got)
+    assert max((v for k, v in exact.items() if k not in got), default=0) <= min(exact[k] for k in got) + 0.002 * total
     for k, v in got.items():
         assert abs(v - exact[k]) <= 0.001 * total

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from pricestar.operators import quality
 from pricestar.plans import quality as jobs
 from tests.oracle import assert_same
 
@@ -67,3 +68,14 @@ def test_variant_kinds_match_plain_json(spark, data_root):
             want[k] = want.get(k, 0) + 1
     got = {(r[0], r[1]): r[2] for r in jobs.variant_kind_counts(spark, d).collect()}
     assert got == want
+
+
+def test_corrections_without_release_are_the_latest(spark):
+    """Made-up rows: a correction without a release time, and rows that differ in their mid only."""
+    rows = [("s", "a", "2024-01-02", None, 1), ("s", "b", "2024-01-01", None, 2), ("s", "b", "2024-01-01", None, 3), ("s", "c", "2024-01-05", "Corrected", 4),
+            ("s", "d", None, "Corrected", 5), ("s", "d", None, "Corrected", None)]
+    staged = spark.createDataFrame(rows, "series_key string, key string, released string, publish_status string, mid int").selectExpr(
+        "series_key", "key", "cast(released AS timestamp_ntz) AS released_on", "publish_status", "cast(mid AS decimal(18,5)) AS assessment_mid",
+        "date'2024-01-01' AS created_for")
+    row = quality.correction_pairs(staged).first()
+    assert (row.original_key, row.corrected_key, int(row.original_mid), int(row.corrected_mid)) == ("b", "d", 3, 5)

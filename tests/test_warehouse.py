@@ -153,3 +153,43 @@ def test_stored_delivery(spark, small_dir):
     bad = wh_jobs.stored_quarantine(spark, small_dir, "t_delivery")
     assert bad.count() == files.agg(F.sum("bad_lines")).first()[0]
     assert wh_jobs.stored_delivery(spark, small_dir, "t_delivery").count() == expected.count()
+
+
+def test_two_deliveries_equal_one(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    lines = spark.read.parquet(os.path.join(folder, "feed_lines.parquet"))
+    middle = lines.agg(F.expr("percentile_approx(unix_micros(cast(landed_at AS timestamp)), 0.5)")).first()[0]
+    early = F.expr("unix_micros(cast(landed_at AS timestamp))") <= middle
+    wh = Warehouse(spark, "t_deliveries")
+    first = wh_jobs.append_delivery(wh, lines.where(early)).count()
+    both = wh_jobs.append_delivery(wh, lines.where(~early))
+    want = feed_jobs.feed_load_strict(spark, folder)
+    assert 0 < first < want.count()
+    assert both.exceptAll(want).isEmpty() and both.count() == want.count()
+    # Neither a repeated delivery nor rows of a run that stopped before it recorded its files add anything.
+    wh_jobs.append_delivery(wh, lines)
+    rows = wh.table("delivered_rows", staging=True)
+    spark.createDataFrame(rows.limit(3).withColumn("delivery", F.lit("stopped")).collect(), rows.schema).write.insertInto(
+        wh.name("delivered_rows", staging=True))
+    assert wh_jobs.append_delivery(wh, lines).count() == want.count()
+    files = wh.table("delivered_files", staging=True).drop("delivery")
+    assert sorted(files.collect()) == sorted(feed_jobs.feed_file_summary(spark, folder).select(files.columns).collect())
+
+
+def test_layers_start_empty(spark, small_dir):
+    wh = Warehouse(spark, "t_layers")
+    full_refresh(wh, price_assessments(spark, small_dir))
+    wh.replace({"price_assessments": price_assessments(spark, small_dir)}, staging=True)
+    wh.empty()
+    assert not spark.catalog.listTables("t_layers") and not spark.catalog.listTables("t_layers_staging")
+
+
+@pytest.mark.parametrize("column,limit", [("key", 50), ("series_key", 50), ("commodity_id", 60)])
+def test_fact_rejects_values_beyond_their_columns(spark, small_dir, column, limit):
+    """Made-up values: one at its column's limit is stored, a longer one stops the build."""
+    staged = price_assessments(spark, small_dir).limit(20)
+    wh = Warehouse(spark, "t_limits")
+    wh.reset()
+    wh_jobs.write_fact(wh, staged.withColumn(column, F.lit("x" * limit)), wh_jobs._run_id())
+    with pytest.raises(Exception, match=column):
+        wh_jobs.write_fact(wh, staged.withColumn(column, F.lit("x" * (limit + 1))), wh_jobs._run_id())

@@ -39,28 +39,31 @@ def _record_id(page_id: object) -> str:
 
 
 def record(page: dict, date: str) -> bytes:
-    """One WARC 1.1 record as a gzip member. A revisit has no payload; it names the response that has it."""
-    payload = b"" if page["record_type"] == "revisit" else (page["html"] or "").encode()
+    """One WARC 1.1 record as a gzip member: an HTTP response, or a revisit, which has no content but names the response that has it."""
+    block = b""
+    if page["record_type"] == "response":
+        payload = (page["html"] or "").encode()
+        block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + payload
     fields = {
         "WARC-Type": page["record_type"],
         "WARC-Record-ID": _record_id(page["page_id"]),
         "WARC-Date": date,
         "WARC-Target-URI": "".join((page["url"] or "").split()),
         "WARC-Payload-Digest": f"sha1:{page['payload_digest']}",
-        "Content-Type": "text/html; charset=utf-8",
-        "Content-Length": len(payload),
+        "Content-Type": "application/http; msgtype=response",
+        "Content-Length": len(block),
     }
     if page["record_type"] == "revisit":
         fields |= {"WARC-Refers-To": _record_id(page["refers_to"]), "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
-    return gzip.compress(f"WARC/1.1\r\n{head}\r\n".encode() + payload + b"\r\n\r\n", 1, mtime=0)
+    return gzip.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n", 1, mtime=0)
 
 
 def parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
-    """The header fields and the payload of a record."""
+    """The header fields of a record and the payload of its HTTP response, which is empty for a revisit."""
     head, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[: int(fields["Content-Length"])]
+    return fields, rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
 def planned(pages: DataFrame) -> DataFrame:
@@ -118,8 +121,8 @@ def joined_ranges(records: list[tuple[int, int]]) -> Iterator[tuple[int, int, li
 
 
 def read(index: DataFrame, folder: str) -> DataFrame:
-    """The records that the index rows name: the row's columns and `payload`, which is null for revisits."""
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in index.schema) + ", payload binary"
+    """The records that the index rows name: the row's columns, `read_type`, which the record itself has, and `payload`, null for revisits."""
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in index.schema) + ", read_type string, payload binary"
 
     def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
@@ -137,12 +140,13 @@ def read(index: DataFrame, folder: str) -> DataFrame:
                     opened = files[first], store.open_input_file(f"{root}/{files[first]}")
                 for start, end, members in joined_ranges(spans[first:last]):
                     content = opened[1].read_at(end - start, start)
-                    payloads = []
+                    payloads, types = [], []
                     for offset, length in (spans[first + k] for k in members):
                         fields, payload = parse_record(content[offset - start : offset - start + length])
-                        payloads.append(payload if fields["WARC-Type"] == "response" else None)
+                        types.append(fields["WARC-Type"])
+                        payloads.append(payload if types[-1] == "response" else None)
                     part = batch.slice(first + members[0], len(members))
-                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(payloads, pa.binary())], [*part.schema.names, "payload"])
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(types, pa.string()), pa.array(payloads, pa.binary())], [*part.schema.names, "read_type", "payload"])
         if opened:
             opened[1].close()
 
@@ -152,14 +156,14 @@ def read(index: DataFrame, folder: str) -> DataFrame:
 def archive_report(pages: DataFrame, folder: str) -> DataFrame:
     """Archives the pages, reads every record back, and reports size, digest and kind of each.
 
-    Size and digest of a stored payload are those of the bytes read back; a revisit has those in the index.
+    The kind is that of the record read back, as are size and digest of a stored payload; a revisit has those in the index.
     """
     records = read(write(pages, folder), folder)
-    stored = F.col("record_type") == "response"
+    stored = F.col("read_type") == "response"
     return records.select(
         "page_id",
         F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
         F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
-        "record_type",
+        F.col("read_type").alias("record_type"),
         "refers_to",
     )

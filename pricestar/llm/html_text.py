@@ -40,17 +40,27 @@ _OTHER_CLASS = regex.compile(
     r"side|footer|header|masthead|share|sharing|social|related|recommended|comments?|replies|reply|respond|disqus|widget|login|search|pagination|pager|toolbar|legal|copyright)(?:$|[\s_\"'-])",
     regex.IGNORECASE,
 )
+#: Classes of an element that say what is around or in it, not what it is, such as `has-sidebar`.
+_LAYOUT_CLASS = regex.compile(r"(?<![^\s])(?:has|no|with|without)[_-]\S+", regex.IGNORECASE)
+#: Classes for the state of something in the element, if it has others, such as `layout header-fixed`.
+_STATE_CLASS = regex.compile(r"(?<![^\s])\S+[_-](?:active|collapsed|disabled|enabled|fixed|open|static|sticky|visible)(?![^\s])", regex.IGNORECASE)
 _ROLE = regex.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", regex.IGNORECASE)
 _OTHER_ROLE = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 
 
+def _named_other(names: str) -> bool:
+    """Whether a class or id tells that an element is no article text."""
+    names = _LAYOUT_CLASS.sub("", names)
+    return bool(_OTHER_CLASS.search(_STATE_CLASS.sub("", names).strip() or names))
+
+
 def _is_other(tag: str, attributes: str) -> bool:
     if tag in _OTHER:
         return True
     if tag in ("html", "body", "main", "article") or not attributes:
         return False
     return any(
-        value.strip("\"'").lower() in _OTHER_ROLE if name.lower() == "role" else _OTHER_CLASS.search(value.strip("\"'")) for name, value in _ROLE.findall(attributes)
+        value.strip("\"'").lower() in _OTHER_ROLE if name.lower() == "role" else _named_other(value.strip("\"'")) for name, value in _ROLE.findall(attributes)
     )
 
 

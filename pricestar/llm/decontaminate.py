@@ -86,7 +86,7 @@ def occurrences(documents: DataFrame, windows: DataFrame, near: bool = False) ->
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per document: its words, the words that lie in a benchmark window, and the items whose windows occur.
+    """Per document: its words, how many of them lie in a benchmark window, and the items whose windows occur.
 
     Texts that are null or have no word have no hit; repeated items and windows count once per item id.
     """
@@ -94,11 +94,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = checkpointed(benchmark_windows(benchmark))
     found = checkpointed(occurrences(documents, windows))
     hits = found.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position")).distinct()
-    hits = hits.groupBy("doc_id").agg(F.count("*").alias("n_hit"), F.sort_array(F.collect_list("position")).alias("positions"))
+    hits = hits.groupBy("doc_id").agg(F.count("*").alias("n_hit"))
     items = found.select("doc_id", "window").distinct().join(side(windows.select("window", F.explode("items").alias("item"))), "window")
     items = items.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items"))
     counts = documents.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
-    return counts.join(side(hits.join(items, "doc_id")), "doc_id", "left")
+    return counts.join(side(hits.join(items, "doc_id"), 2 + F.size("items")), "doc_id", "left")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -124,5 +124,6 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs, not even nearly, with all their columns."""
     # Without ids for all documents, their texts tell them apart.
     key = F.col("doc_id") if documents.where("doc_id IS NULL").isEmpty() else F.md5(F.coalesce("text", F.lit("")))
-    found = side(near_passages(documents.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("found")).distinct())
-    return documents.join(found, key == F.col("found"), "left_anti")
+    found = "_".join(["found", *documents.columns])  # no column has this name
+    keys = side(near_passages(documents.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(found)).distinct())
+    return documents.join(keys, key == F.col(f"`{found}`"), "left_anti")

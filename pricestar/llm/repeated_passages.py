@@ -180,7 +180,8 @@ def repeats(documents: DataFrame) -> DataFrame:
     windows = checkpointed(window_hashes(documents.select("doc_id", "text").join(ranges, "doc_id")))
     free_disk(documents.sparkSession)
     earliest = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    later = windows.join(earliest, ["one", "two"]).where("doc_id > first").groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))
+    # A window that very many documents have would go to one task together with the sums.
+    later = windows.join(side(earliest), ["one", "two"]).where("doc_id > first").groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))
     parts = later.select("doc_id", F.arrays_zip(_run_ends("at", -1).alias("start"), _run_ends("at", 1).alias("end")).alias("ranges"))
     return parts.select("doc_id", F.lit(False).alias("whole"), "ranges").unionByName(
         copies.select("doc_id", F.lit(True).alias("whole"), F.array().cast("array<struct<start: int, end: int>>").alias("ranges")))

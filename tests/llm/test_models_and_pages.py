@@ -1,6 +1,9 @@
 """Learned models by held-out accuracy; archives by a round trip; page text on made-up pages."""
 
+import gzip
 import hashlib
+import http.client
+import io
 import os
 
 from pricestar.llm import html_text, language_id, pieces, quality_model, warc
@@ -53,6 +56,16 @@ def test_archive_round_trip(spark):
     assert got == {(i, len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest(), *kind(i)) for i, _, h in pages}
 
 
+def test_records_are_http_responses():
+    page = {"page_id": 1, "url": "http://a/b", "html": "<p>\r\n\r\né", "record_type": "response", "payload_digest": "0", "refers_to": None}
+    block = gzip.decompress(warc.record(page, "2024-01-01T00:00:00Z")).partition(b"\r\n\r\n")[2]
+    response = http.client.HTTPResponse(type("Made", (), {"makefile": lambda *_: io.BytesIO(block)})())
+    response.begin()
+    assert (response.status, response.read().decode()) == (200, page["html"])
+    fields, payload = warc.parse_record(warc.record(page, "2024-01-01T00:00:00Z"))
+    assert (fields["Content-Type"], payload.decode()) == ("application/http; msgtype=response", page["html"])
+
+
 def test_near_ranges_are_read_together():
     records = [(0, 10), (10, 5), (warc.GAP_BYTES + 16, 4), (warc.GAP_BYTES + 20, warc.JOINED_BYTES)]
     assert [members for _, _, members in warc.joined_ranges(records)] == [[0, 1], [2], [3]]
@@ -79,6 +92,13 @@ def test_an_article_element_alone_does_not_select_the_text():
     assert html_text.main_text(f"<div>Slogan</div>{parts}") == f"Opening. {LONG}Another."
 
 
+def test_classes_of_the_layout_do_not_exclude_the_text():
+    for names in ("site has-sidebar", "no-sidebar", "layout header-fixed", "page without_footer"):
+        assert html_text.main_text(f'<div class="{names}"><div class="text"><p>{LONG}</p></div></div>') == LONG.strip()
+    for names in ("left-sidebar", "cookie-notice", "sidebar has-menu", "header-fixed", "header header-fixed", "ad-slot"):
+        assert html_text.main_text(f'<div class="text"><p>{LONG}</p></div><div class="{names}"><p>{LONG}</p></div>') == LONG.strip()
+
+
 def test_parts_of_an_article_stay_together():
     advert = '<div class="ad"><p>Buy</p><p>this</p><p>now</p></div>'
     for start, end in (("<p>", "</p>"), ("<section><p>", "</p></section>"), ('<div class="part">', "</div>")):

@@ -139,6 +139,8 @@ def test_passages_with_changed_words_are_near(spark):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "x y")], "item_id long, text string")
     assert {r.doc_id for r in decontaminate.near_passages(documents, benchmark).collect()} == {0, 1, 2, 3, 7}
     assert {r.doc_id for r in decontaminate.drop_contaminated(documents, benchmark).collect()} == {4, 5, 6, 8}
+    clashing = documents.selectExpr("*", "1 AS found", "2 AS found_doc_id_text")
+    assert {tuple(r)[2:] for r in decontaminate.drop_contaminated(clashing, benchmark).collect()} == {(1, 2)}
     assert {r.doc_id for r in decontaminate.contamination_report(documents, benchmark).where("contaminated").collect()} == {0, 7}
 
 

@@ -25,6 +25,9 @@ from pricestar.session import checkpointed
 #: Words in a window; shorter repeats stay.
 WINDOW = 50
 
+#: Windows in more places than this are frequent.
+FREQUENT = 1000
+
 #: After more rounds, symbols depend on so many words around them that windows have none of their own.
 ROUNDS = 4
 
@@ -179,9 +182,12 @@ def repeats(documents: DataFrame) -> DataFrame:
     free_disk(documents.sparkSession)
     windows = checkpointed(window_hashes(documents.select("doc_id", "text").join(ranges, "doc_id")))
     free_disk(documents.sparkSession)
-    earliest = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    # A window that very many documents have would go to one task together with the sums.
-    later = windows.join(side(earliest), ["one", "two"]).where("doc_id > first").groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))
+    same = ["one", "two"]
+    earliest = windows.groupBy(same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first < last").drop("last")
+    # All places of a window go to one task, so those of very frequent ones are looked up where they are.
+    frequent = side(earliest.where(F.col("n") > FREQUENT).drop("n"))
+    found = windows.join(frequent, same).unionByName(windows.join(frequent, same, "left_anti").join(earliest.drop("n"), same))
+    later = found.where("doc_id > first").groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))
     parts = later.select("doc_id", F.arrays_zip(_run_ends("at", -1).alias("start"), _run_ends("at", 1).alias("end")).alias("ranges"))
     return parts.select("doc_id", F.lit(False).alias("whole"), "ranges").unionByName(
         copies.select("doc_id", F.lit(True).alias("whole"), F.array().cast("array<struct<start: int, end: int>>").alias("ranges")))

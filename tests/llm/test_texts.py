@@ -144,7 +144,9 @@ def test_passages_with_changed_words_are_near(spark):
     assert {r.doc_id for r in decontaminate.contamination_report(documents, benchmark).where("contaminated").collect()} == {0, 7}
 
 
-def test_repeated_passages(documents, texts):
+@pytest.mark.parametrize("frequent", [repeated_passages.FREQUENT, 2])
+def test_repeated_passages(documents, texts, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)
     seen, want = {}, {}
     for i, text in sorted(texts):
         found = words(text)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricestar.functions.columns import json_kind, normal_form
 from pricestar.schema import DIM_METRICS, SEMI_STRUCTURED, STAGING_LENGTH_LIMITS, STAGING_NAMES, DimensionSpec
+from pricestar.session import checkpointed
 
 
 def _stack(df: DataFrame, columns: list[str], value: F.Column | None = None) -> DataFrame:
@@ -207,6 +208,40 @@ def label_variants(staging: DataFrame, columns: list[str] | None = None) -> Data
     )
 
 
+def misspelt_labels(staging: DataFrame, columns: list[str], ratio: int = 50) -> DataFrame:
+    """Labels one edit away from another label of their column that has ``ratio`` times as many rows.
+
+    An edit inserts, removes or replaces one character or exchanges two neighbours. Two labels are one edit apart
+    exactly if one is the other without a character, or if both become equal by removing one character each: at the
+    same place, or the same character at neighbouring places. So labels meet by an equal join on the hashes of these
+    shortened forms, and only labels with few enough and with enough rows on the two sides take part.
+    """
+    labels = checkpointed(
+        _stack(staging, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+        .groupBy("column_name", normal_form("value").alias("label")).agg(F.sum("n").alias("n")))
+    most = labels.groupBy("column_name").agg(F.max("n").alias("most"))
+    rare = labels.join(most, "column_name").where(F.col("n") * ratio <= F.col("most")).drop("most")
+    common = labels.where(F.col("n") >= ratio)
+
+    def shortened(rows: DataFrame, side: str) -> DataFrame:
+        """Every form of each label with the place and the character removed; place 0 is the label itself."""
+        form = F.concat(F.expr("substring(label, 1, place - 1)"), F.expr("substring(label, place + 1)"))
+        return rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("label")))).select(
+            "column_name", F.xxhash64(F.when(F.col("place") == 0, F.col("label")).otherwise(form)).alias("form"),
+            F.col("label").alias(side), F.col("n").alias(f"{side}_n"), F.col("place").alias(f"{side}_place"),
+            F.when(F.col("place") > 0, F.expr("substring(label, place, 1)")).alias(f"{side}_character"))
+
+    places = F.abs(F.col("misspelt_place") - F.col("suggestion_place"))
+    one_removed = (F.col("misspelt_place") == 0) | (F.col("suggestion_place") == 0)
+    one_edit = one_removed | (places == 0) | ((places == 1) & (F.col("misspelt_character") == F.col("suggestion_character")))
+    pairs = shortened(rare, "misspelt").join(shortened(common, "suggestion"), ["column_name", "form"]).where(
+        one_edit & (F.col("suggestion_n") >= ratio * F.col("misspelt_n")) & (F.col("misspelt") != F.col("suggestion"))
+        & (F.levenshtein("misspelt", "suggestion") <= 2))  # equal hashes of other forms
+    return pairs.groupBy("column_name", "misspelt").agg(
+        F.min_by("suggestion", F.struct(-F.col("suggestion_n"), "suggestion")).alias("suggestion"),
+        F.first("misspelt_n").alias("n_rows"))
+
+
 def variant_kinds(staging: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Row counts per semi-structured column and kind of JSON value held."""
     cols = columns or SEMI_STRUCTURED

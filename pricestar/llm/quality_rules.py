@@ -18,6 +18,9 @@ SPACE = r"[\x20\x09-\x0D]+"
 #: Documents on which rules are timed; only the order of the rules depends on them.
 SAMPLE_ROWS = 400
 
+#: How often a rule is evaluated on each of them, so that its time stands out from that of a job.
+SAMPLE_REPEATS = 4
+
 
 def _text(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
@@ -111,14 +114,28 @@ def passes(order: list[str], rules: dict, measures: dict[str, Column]) -> Column
 
 
 def rule_order(documents: DataFrame, rules: dict, text_column: str = "text") -> list[str]:
-    """Rule names by rejected documents per second on a sample, best first."""
+    """Rule names by rejected documents per second on a sample, best first.
+
+    A rule's time is that of its evaluation alone: the sample is checked several times over in one job, the quicker
+    of two such jobs counts, as the first also compiles the rule, and a job without a rule is subtracted.
+    """
     sample = documents.select(F.col(text_column).alias(text_column)).limit(SAMPLE_ROWS).persist()
     rows = max(sample.count(), 1)
+    repeated = sample.withColumn("_time", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_REPEATS))))
+
+    def timed(rejects: Column) -> tuple[float, int]:
+        seconds = []
+        for _ in range(2):
+            started = time.perf_counter()
+            rejected = repeated.select(F.count_if(rejects)).first()[0]
+            seconds.append(time.perf_counter() - started)
+        return min(seconds), rejected / SAMPLE_REPEATS
+
+    idle, _ = timed(F.octet_length(text_column) < 0)
     value = {}
     for name in rules:
-        started = time.perf_counter()
-        rejected = sample.select(F.count_if(~verdict([name], rules, text_column))).first()[0]
-        value[name] = (rejected / rows + 1e-3) / (time.perf_counter() - started)
+        seconds, rejected = timed(~verdict([name], rules, text_column))
+        value[name] = (rejected / rows + 1e-3) / max(seconds - idle, 1e-3)
     sample.unpersist()
     return sorted(rules, key=value.get, reverse=True)
 

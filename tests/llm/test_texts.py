@@ -84,6 +84,30 @@ def test_quality_measures(documents, texts):
         assert row.base_failed == (len(found) < 50 or 100 * len(repeated) > 50 * len(found)) and not (row.base_failed and row.kept)
 
 
+def test_each_rule_rejects_alone(spark):
+    """Made-up texts that break one rule each, and two at its limit."""
+    plain = " ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
+    broken = {
+        "symbols": plain + " #" * 30, "capitals": plain.upper(), "exclamations": plain + "!" * 40, "word_length": plain + " " + "y" * 3000,
+        "duplicate_lines": plain + "\nso\nso" * 4, "few_words": plain[:200], "repeated_windows": plain + " a b c" * 40,
+    }
+    documents = spark.createDataFrame([(name, text) for name, text in broken.items()] + [("good", plain), ("limit", plain + "\nso" * 4)], "doc_id string, text string")
+    rules = quality_rules.BASE_RULES | quality_rules.RULES
+    for name in rules:
+        kept = {r.doc_id for r in documents.where(quality_rules.verdict([name], rules)).collect()}
+        assert name not in kept and {"good", "limit"} <= kept
+    assert {r.doc_id for r in quality_rules.keep_good(documents).collect()} == {"good", "limit"}
+    assert {r.doc_id for r in quality_rules.assess(documents).where("kept").collect()} == {"good", "limit"}
+
+
+def test_a_costly_rule_that_rejects_little_runs_last(spark):
+    """Made-up texts: half of them are short, and one in a hundred repeats itself."""
+    r = random.Random(1)
+    texts = [" ".join(f"w{r.randrange(10**6)}" for _ in range(20 if k % 2 else 1500)) for k in range(200)] + ["a b c " * 500] * 2
+    rules = {name: quality_rules.BASE_RULES[name] for name in ("repeated_windows", "few_words")}
+    assert quality_rules.rule_order(spark.createDataFrame([(t,) for t in texts], "text string"), rules) == ["few_words", "repeated_windows"]
+
+
 @pytest.mark.parametrize("cell", [near_duplicates.CELL_SHINGLES, 300])
 def test_near_duplicate_groups(documents, texts, monkeypatch, cell):
     monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", cell)

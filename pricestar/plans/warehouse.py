@@ -15,6 +15,7 @@ import hashlib
 import re
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -59,7 +60,7 @@ STAGING_TABLE = "price_assessments"
 _WRITTEN: set[str] = set()
 
 
-def _run_id() -> str:
+def run_id() -> str:
     return f"{time.strftime('%Y%m%d%H%M%S')}_{uuid.uuid4().hex[:8]}"
 
 
@@ -156,7 +157,7 @@ class Warehouse:
 
     def replace(self, tables: dict[str, DataFrame], staging: bool = False) -> dict[str, int]:
         """Write all tables as new versions, then publish them together; returns row counts."""
-        run = _run_id()
+        run = run_id()
         versions = {t: self.write_version(t, df, run, staging) for t, df in tables.items()}
         self.publish(versions, staging)
         return {t: self.spark.table(v).count() for t, v in versions.items()}
@@ -198,17 +199,21 @@ def write_fact(wh: Warehouse, staging: DataFrame, run: str) -> dict[str, str]:
     return versions
 
 
+def write_star(wh: Warehouse, staging: DataFrame, run: str) -> dict[str, str]:
+    """Write the seven dimensions and the fact; the versions by table. Nothing is published yet."""
+    natural = natural_dimensions(staging, [DIM_SERIES, DIM_COMMODITY, DIM_LOCATION])
+    versions = {name: wh.write_version(name, natural[name], run)
+                for name in ("dim_time", DIM_SERIES.name, DIM_COMMODITY.name, DIM_LOCATION.name)}
+    return versions | write_fact(wh, staging, run)
+
+
 def build_star(wh: Warehouse, staging: DataFrame) -> dict[str, int]:
     """Build and publish the seven dimensions and the fact from ``staging``.
 
     A value longer than its column's length limit, the fact's key included,
     fails the build before anything is published.
     """
-    run = _run_id()
-    natural = natural_dimensions(staging, [DIM_SERIES, DIM_COMMODITY, DIM_LOCATION])
-    versions = {name: wh.write_version(name, natural[name], run)
-                for name in ("dim_time", DIM_SERIES.name, DIM_COMMODITY.name, DIM_LOCATION.name)}
-    versions |= write_fact(wh, staging, run)
+    versions = write_star(wh, staging, run_id())
     wh.publish(versions)
     return {t: wh.spark.table(versions[t]).count() for t in STAR_TABLES}
 
@@ -241,20 +246,24 @@ def csv_to_star(wh: Warehouse, lines: DataFrame) -> dict[str, int]:
     return {"staging": staged[STAGING_TABLE], **counts}
 
 
-def refresh_reports(wh: Warehouse, series_key: str = DEFAULT_SERIES) -> dict[str, int]:
-    """Compute the six dashboard reports from the published star and store them together."""
-    fact = wh.table("fact_price")
-    trade = F.broadcast(wh.table("dim_trade"))
-    metrics = F.broadcast(wh.table("dim_metrics"))
-    tables = {
+def star_reports(table: Callable[[str], DataFrame], series_key: str = DEFAULT_SERIES) -> dict[str, DataFrame]:
+    """The six dashboard reports over the star whose tables ``table`` returns by name."""
+    fact = table("fact_price")
+    trade = F.broadcast(table("dim_trade"))
+    metrics = F.broadcast(table("dim_metrics"))
+    return {
         "delivery_timeframe_counts": reports.delivery_timeframe_counts(fact, trade),
         "trade_terms_counts": reports.trade_terms_counts(fact, trade),
         "currency_counts": reports.currency_counts(fact, metrics),
-        "top_locations": reports.top_locations(fact, wh.table("dim_location")),
+        "top_locations": reports.top_locations(fact, table("dim_location")),
         "series_price_changes": reports.series_price_changes(fact, series_key),
-        "commodity_volatility": reports.commodity_volatility(fact, wh.table("dim_commodity"), metrics),
+        "commodity_volatility": reports.commodity_volatility(fact, table("dim_commodity"), metrics),
     }
-    return wh.replace(tables)
+
+
+def refresh_reports(wh: Warehouse, series_key: str = DEFAULT_SERIES) -> dict[str, int]:
+    """Compute the six dashboard reports from the published star and store them together."""
+    return wh.replace(star_reports(wh.table, series_key))
 
 
 #: The column that labels a report's rows, and the one with their value.
@@ -268,10 +277,10 @@ REPORT_COLUMNS = {
 }
 
 
-def report_rows(wh: Warehouse) -> DataFrame:
-    """All stored dashboard reports as rows of report, label and value."""
+def report_rows(table: Callable[[str], DataFrame]) -> DataFrame:
+    """All dashboard reports, which ``table`` returns by name, as rows of report, label and value."""
     parts = [
-        wh.table(name).select(F.lit(name).alias("report"), F.col(label).cast("string").alias("label"),
+        table(name).select(F.lit(name).alias("report"), F.col(label).cast("string").alias("label"),
                               F.col(value).cast("double").alias("value"))
         for name, (label, value) in REPORT_COLUMNS.items()
     ]
@@ -286,7 +295,7 @@ def folder_to_reports(wh: Warehouse, folder: str, series_key: str = DEFAULT_SERI
     """
     csv_to_star(wh, feed.read_landed_csv(wh.spark, folder))
     refresh_reports(wh, series_key)
-    return report_rows(wh)
+    return report_rows(wh.table)
 
 
 def upsert_by_key(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -394,7 +403,7 @@ def stored_fact(spark: SparkSession, data_dir: str, namespace: str = "pricestar_
     """Store the price fact together with the dimensions that its ids refer to; the stored fact."""
     wh = Warehouse(spark, namespace)
     wh.reset()
-    wh.publish(write_fact(wh, price_assessments(spark, data_dir), _run_id()))
+    wh.publish(write_fact(wh, price_assessments(spark, data_dir), run_id()))
     return wh.table("fact_price")
 
 
@@ -425,7 +434,7 @@ def append_delivery(wh: Warehouse, lines: DataFrame) -> DataFrame:
     status = F.when((F.col("status") == "loaded") & F.col("again"), "duplicate").otherwise(F.col("status"))
     files = checkpointed(feed.file_summary(new).join(again, "file_name", "left").withColumn("status", status))
     if not files.isEmpty():
-        delivery = F.lit(_run_id()).alias("delivery")
+        delivery = F.lit(run_id()).alias("delivery")
         for table, rows in (("delivered_rows", feed.load_strict(new, summary=files)), ("delivered_files", files)):
             rows.select(*_DELIVERED[table].names, delivery).write.insertInto(wh.name(table, staging=True))
     wh.spark.sql(f"""

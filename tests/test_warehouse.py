@@ -190,6 +190,6 @@ def test_fact_rejects_values_beyond_their_columns(spark, small_dir, column, limi
     staged = price_assessments(spark, small_dir).limit(20)
     wh = Warehouse(spark, "t_limits")
     wh.reset()
-    wh_jobs.write_fact(wh, staged.withColumn(column, F.lit("x" * limit)), wh_jobs._run_id())
+    wh_jobs.write_fact(wh, staged.withColumn(column, F.lit("x" * limit)), wh_jobs.run_id())
     with pytest.raises(Exception, match=column):
-        wh_jobs.write_fact(wh, staged.withColumn(column, F.lit("x" * (limit + 1))), wh_jobs._run_id())
+        wh_jobs.write_fact(wh, staged.withColumn(column, F.lit("x" * (limit + 1))), wh_jobs.run_id())

@@ -28,7 +28,7 @@ _VERSION_SCHEMA = StructType().add("version", "integer").add("month", "string").
 
 def versions(wh: Warehouse) -> list[Row]:
     """The complete versions (version, month, run) in order; one a month, so a short list."""
-    return wh.table(VERSIONS).orderBy("version").collect() if wh.exists(VERSIONS) else []
+    return wh.lasting(VERSIONS, _VERSION_SCHEMA).orderBy("version").collect()
 
 
 def read_version(wh: Warehouse, table: str, version: int | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def read_version(wh: Warehouse, table: str, version: int | None = None) -> DataF
     known = {row["version"]: row["run"] for row in versions(wh)}
     if not known or (version is not None and version not in known):
         raise ValueError(f"{wh.namespace} has no version {'yet' if version is None else version}")
-    return wh.table(f"{table}__{known[max(known) if version is None else version]}")
+    return wh.lasting(f"{table}__{known[max(known) if version is None else version]}")
 
 
 def publish_version(wh: Warehouse, staging: DataFrame, month: str | None) -> int:
@@ -46,8 +46,6 @@ def publish_version(wh: Warehouse, staging: DataFrame, month: str | None) -> int
     stored = write_star(wh, staging, run)
     reports = star_reports(lambda table: wh.spark.table(stored[table]))
     wh.write_version(REPORT_ROWS, report_rows(reports.__getitem__), run)
-    if not wh.exists(VERSIONS):
-        wh.spark.catalog.createTable(wh.name(VERSIONS), source="parquet", schema=_VERSION_SCHEMA)
     number = max((row["version"] for row in versions(wh)), default=-1) + 1
     # One row in one file: it is there as a whole or not at all.
     wh.spark.createDataFrame([(number, month, run)], _VERSION_SCHEMA).coalesce(1).write.insertInto(wh.name(VERSIONS))
@@ -80,7 +78,7 @@ def report_history(wh: Warehouse) -> DataFrame:
     """The six dashboard reports as every version gave them."""
     found = wh.spark.createDataFrame([], "version int, month string, report string, label string, value double")
     for row in versions(wh):
-        found = found.unionByName(wh.table(f"{REPORT_ROWS}__{row['run']}").withColumns(
+        found = found.unionByName(wh.lasting(f"{REPORT_ROWS}__{row['run']}").withColumns(
             {"version": F.lit(row["version"]), "month": F.lit(row["month"]).cast("string")}))
     return found
 

@@ -106,6 +106,18 @@ class Warehouse:
     def exists(self, table: str, staging: bool = False) -> bool:
         return self.spark.catalog.tableExists(self.name(table, staging))
 
+    def lasting(self, table: str, schema: StructType | None = None, staging: bool = False) -> DataFrame:
+        """A stored table that later runs go on with, created if there is none yet.
+
+        Where the catalog lasts no longer than a session, the table's files in the warehouse folder are found again.
+        """
+        if not self.exists(table, staging):
+            self.reset()
+            namespace = self.staging_ns if staging else self.namespace
+            folder = self.spark.sql(f"DESCRIBE NAMESPACE {namespace}").where("info_name = 'Location'").first()["info_value"]
+            self.spark.catalog.createTable(self.name(table, staging), path=f"{folder}/{table}", source="parquet", schema=schema)
+        return self.table(table, staging)
+
     # -------------------------------------------------------------- writing
 
     def write_version(self, table: str, df: DataFrame, run: str, staging: bool = False) -> str:
@@ -425,9 +437,7 @@ def append_delivery(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """
     wh.reset()
     for table, schema in _DELIVERED.items():
-        if not wh.exists(table, staging=True):
-            wh.spark.catalog.createTable(wh.name(table, staging=True), source="parquet",
-                                         schema=StructType([*schema]).add("delivery", "string"))
+        wh.lasting(table, StructType([*schema]).add("delivery", "string"), staging=True)
     known = checkpointed(wh.table("delivered_files", staging=True).select("file_name", "landed_at"))
     new = lines.join(known, ["file_name", "landed_at"], "left_anti")
     again = known.select("file_name", F.lit(True).alias("again")).distinct()

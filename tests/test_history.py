@@ -59,3 +59,14 @@ def test_versions_by_month(spark, small_dir, monkeypatch):
     assert history.read_version(wh, "fact_price", 0).count() < single.table("fact_price").count()
     with pytest.raises(ValueError):
         history.read_version(wh, "fact_price", 7)
+
+
+def test_tables_are_found_again_without_their_catalog_entry(spark):
+    """A catalog kept in memory is empty in the next session; dropping an external table leaves the same state."""
+    wh = Warehouse(spark, "test_lasting")
+    schema = spark.range(1).schema
+    for n in (0, 1, 2):
+        assert wh.lasting("numbers", schema).count() == n
+        spark.range(1).write.insertInto(wh.name("numbers"))
+        spark.sql(f"DROP TABLE {wh.name('numbers')}")
+    assert wh.lasting("numbers").count() == 3

@@ -157,7 +157,7 @@ k AS (
          list_filter([{", ".join(f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END" for c in _OTHER_COLUMNS)}],
                      lambda x: x IS NOT NULL) AS differing_columns
   FROM v GROUP BY key HAVING count(*) >= 2)
-SELECT key, n_versions, CAST(n_rows AS BIGINT), first_released, last_released, differing_columns FROM k
+SELECT key, n_versions, CAST(n_rows AS BIGINT) AS n_rows, first_released, last_released, differing_columns FROM k
 """
 
 PRICE_BAND_VIOLATIONS_SQL = """

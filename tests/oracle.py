@@ -49,19 +49,25 @@ def normalized(rows) -> list:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _exact(v):
+    """Decimals and whole numbers keep their kind and every digit; equal decimals read alike."""
+    if isinstance(v, decimal.Decimal):
+        return v.normalize()
+    return v if isinstance(v, int) else _norm(v)
+
+
 def assert_same(spark_df, sql: str, data_dir: str, ordered: bool = False, rel: float = 1e-6):
-    got = [tuple(r) for r in spark_df.collect()]
-    con = duck(data_dir)
-    want = [tuple(r) for r in con.execute(sql).fetchall()]
+    """Same column names, kinds of values and rows; only floating-point numbers may differ, within ``rel``."""
+    found = duck(data_dir).execute(sql)
+    names = [column[0] for column in found.description]
+    assert spark_df.columns == names, f"columns {spark_df.columns} vs {names} expected"
+    got, want = ([tuple(_exact(v) for v in r) for r in rows] for rows in (spark_df.collect(), found.fetchall()))
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    g = [tuple(_norm(v) for v in r) for r in got]
-    w = [tuple(_norm(v) for v in r) for r in want]
     if not ordered:
-        g, w = normalized(got), normalized(want)
-    for a, b in zip(g, w):
-        assert len(a) == len(b)
-        for x, y in zip(a, b):
+        got, want = (sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r)) for rows in (got, want))
+    for a, b in zip(got, want, strict=True):
+        for x, y in zip(a, b, strict=True):
             if isinstance(x, float) and isinstance(y, float):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (a, b)
             else:
-                assert x == y, (a, b)
+                assert type(x) is type(y) and x == y, (a, b)

@@ -96,3 +96,10 @@ def test_edge_values(spark):
     assert out[6]["assessment_mid"] == decimal.Decimal("-0.00001")
     assert out[7]["released_on"] == dt.datetime(2024, 7, 1, 10, 0, 0, 123456)
     assert out[2]["end_date"] is None
+
+
+def test_bad_lines_are_split_once(spark):
+    """A filter on the verdict must not split a line again for each field that it checks."""
+    lines = spark.createDataFrame([], "file_name string, landed_at timestamp_ntz, line_no long, line string")
+    plan = feed.quarantine(lines)._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("regexp_extract_all") <= 1

@@ -106,18 +106,26 @@ def row_fingerprint(cols: list[str]) -> F.Column:
     return F.struct(F.xxhash64(*cols, absent).alias("h1"), F.hash(*cols, absent).alias("h2"))
 
 
+def row_digest(cols: list[str]) -> F.Column:
+    """The SHA-256 digest of a row's values, which stands for the row.
+
+    Each value comes with its length in bytes, and NULL has a mark of its own,
+    so different rows never give the same input.
+    """
+    texts = [F.col(c).cast("string") for c in cols]
+    values = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*values), 256))
+
+
 def duplicate_rows(staging: DataFrame) -> DataFrame:
     """Groups of verbatim-identical staging rows (NULLs equal), with their size.
 
-    A narrow pass counts row fingerprints (combined map-side); only rows
-    whose fingerprint occurs twice or more are compared column by column,
-    so the wide rows of the table are never shuffled whole.
+    Rows are compared by their digests, so one scan and one shuffle of narrow
+    rows do, however many rows are repeated.
     """
-    fp = staging.withColumn("_fp", row_fingerprint(STAGING_NAMES))
-    repeated = fp.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_fp")
-    candidates = fp.join(repeated, "_fp", "left_semi").drop("_fp")
     return (
-        candidates.groupBy(*STAGING_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+        staging.groupBy("key", "released_on", row_digest(STAGING_NAMES).alias("_row"))
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("key", "released_on", "copies")
     )

@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricestar.operators import quality
 from pricestar.plans import quality as jobs
+from pricestar.sources.tables import price_assessments
 from tests.oracle import assert_same
 
 CASES = [
@@ -79,3 +81,12 @@ def test_corrections_without_release_are_the_latest(spark):
         "date'2024-01-01' AS created_for")
     row = quality.correction_pairs(staged).first()
     assert (row.original_key, row.corrected_key, int(row.original_mid), int(row.corrected_mid)) == ("b", "d", 3, 5)
+
+
+def test_repeated_rows_are_found_without_a_join(spark, small_dir):
+    """Values that move to the next column make another row; the wide rows are not shuffled, as a join would."""
+    row = price_assessments(spark, small_dir).limit(1).withColumns({"commodity": F.lit("1:a"), "factory": F.lit(None).cast("string"), "transport": F.lit("x")})
+    moved = row.withColumns({"factory": F.lit("x"), "transport": F.lit(None).cast("string")})
+    found = quality.duplicate_rows(row.unionByName(moved).unionByName(row))
+    assert [r["copies"] for r in found.collect()] == [2]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()

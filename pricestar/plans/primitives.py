@@ -59,9 +59,9 @@ def _csv_copy(spark: SparkSession, data_dir: str, null_tokens: tuple[str, ...])
     """Delivered CSV files of the staged assessments, one NULL spelling per part."""
     root = scratch_path(spark, "csv")
     pa = price_assessments(spark, data_dir)
-    parts = pa.randomSplit([1.0] * len(null_tokens), seed=11) if len(null_tokens) > 1 else [pa]
-    for i, (part, token) in enumerate(zip(parts, null_tokens)):
-        write_feed_csv(part, os.path.join(root, f"part{i}"), token)
+    share = F.pmod(F.xxhash64("key", "released_on"), F.lit(len(null_tokens)))
+    for i, token in enumerate(null_tokens):
+        write_feed_csv(pa.where(share == i) if len(null_tokens) > 1 else pa, os.path.join(root, f"part{i}"), token)
     return root
 
 

@@ -93,3 +93,14 @@ def test_layers_and_tables(spark, small_dir):
     dropped = p.drop_staging(spark, small_dir, "t_layers").collect()
     assert {r[0] for r in dropped} >= {"fact_price", "dim_time"}
     assert not any(r[2] for r in dropped)
+
+
+def test_spelling_of_null_depends_on_the_row(spark, tmp_path):
+    """Dealing rows by their values needs no sort, and copies of a row are spelled alike."""
+    from pricestar.schema import STAGING_SCHEMA
+
+    columns = [f"CAST({'id % 20' if f.name == 'key' else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}" for f in STAGING_SCHEMA]
+    spark.range(400).selectExpr(*columns).write.parquet(str(tmp_path / "price_assessments.parquet"))
+    path = p._csv_copy(spark, str(tmp_path), ("NULL", "null", ""))
+    lines = spark.read.text(f"{path}/*/*.csv").where("NOT value LIKE 'KEY,%'").groupBy("value").count().collect()
+    assert [r["count"] for r in lines] == [20] * 20

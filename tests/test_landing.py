@@ -44,3 +44,11 @@ def test_key_beyond_its_limit_stops_the_build(spark, small_dir):
     with pytest.raises(Exception, match="fact_price.key"):
         build_star(wh, rows)
     assert not wh.exists("fact_price")
+
+
+def test_lines_stay_in_place_unless_fields_span_lines(spark, tmp_path, small_blocks):
+    (tmp_path / "one.csv").write_text("".join(f'{i},"a,b"\n' for i in range(300)))
+    lines = read_landed_csv(spark, str(tmp_path))
+    assert [(r["line_no"], r["line"]) for r in sorted(lines.collect(), key=lambda r: r["line_no"])] == [(i + 1, f'{i},"a,b"') for i in range(300)]
+    ran = lines._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert "Window" not in ran and "Exchange hashpartitioning" not in ran

@@ -103,3 +103,15 @@ def test_bad_lines_are_split_once(spark):
     lines = spark.createDataFrame([], "file_name string, landed_at timestamp_ntz, line_no long, line string")
     plan = feed.quarantine(lines)._jdf.queryExecution().optimizedPlan()
     assert plan.toString().count("regexp_extract_all") <= 1
+    assert plan.toString().count("MapInArrow") == 1
+
+
+def test_breaks_and_marks_inside_fields(spark):
+    """Made-up texts with line breaks in and outside quotes, quoted marks of NULL and other unusual characters."""
+    texts = {"x\ry": "x\ry", "x\n": "x\n", '"p\r\nq"': "p\r\nq", '"a ""b""\n, c"': 'a "b"\n, c', '"NULL"': "NULL", '""': "",
+             "NULL": None, "null": None, "": None, "\ufeffb": "\ufeffb", "a\\": "a\\", "'": "'"}
+    landed = __import__("datetime").datetime(2024, 1, 1)
+    rows = [("f.csv", landed, i + 2, _line(factory=text, series_name="a\rb")) for i, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, line_no long, line string")
+    got = {r["line_no"]: (r["series_name"], r["factory"]) for r in feed.load_strict(lines, keep=["line_no"]).collect()}
+    assert got == {i + 2: ("a\rb", value) for i, value in enumerate(texts.values())}

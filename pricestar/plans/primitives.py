@@ -129,7 +129,7 @@ def insert_select(spark: SparkSession, data_dir: str, namespace: str = "pricesta
     name = wh.name("dim_trade_appended")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     dim = surrogate_dimension(price_assessments(spark, data_dir), DIM_TRADE).df
-    dim.limit(0).write.format("parquet").saveAsTable(name)
+    wh.create(name, dim)
     dim.write.mode("append").saveAsTable(name)
     return spark.table(name)
 

@@ -127,6 +127,11 @@ class Warehouse:
         df.write.format("parquet").mode("errorifexists").saveAsTable(versioned)
         return versioned
 
+    def create(self, name: str, like: DataFrame) -> None:
+        """Create an empty table with the columns of ``like``."""
+        _WRITTEN.add(name)
+        like.limit(0).write.format("parquet").saveAsTable(name)
+
     def publish(self, versions: dict[str, str], staging: bool = False) -> None:
         """Point each published name at its new version, then drop older versions.
 

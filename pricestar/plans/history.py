@@ -39,17 +39,20 @@ def read_version(wh: Warehouse, table: str, version: int | None = None) -> DataF
     return wh.lasting(f"{table}__{known[max(known) if version is None else version]}")
 
 
-def publish_version(wh: Warehouse, staging: DataFrame, month: str | None) -> int:
-    """Store the star of the staged rows and its reports as the next version; its number."""
+def publish_version(wh: Warehouse, staging: DataFrame, month: str | None, earlier: dict[str, str] | None = None) -> dict[str, str]:
+    """Store the star of the staged rows and its reports as the next version; its stored tables.
+
+    With the stored tables of an ``earlier`` version, the staged rows are added to that one's.
+    """
     wh.reset()
     run = run_id()
-    stored = write_star(wh, staging, run)
+    stored = write_star(wh, staging, run, earlier)
     reports = star_reports(lambda table: wh.spark.table(stored[table]))
     wh.write_version(REPORT_ROWS, report_rows(reports.__getitem__), run)
     number = max((row["version"] for row in versions(wh)), default=-1) + 1
     # One row in one file: it is there as a whole or not at all.
     wh.spark.createDataFrame([(number, month, run)], _VERSION_SCHEMA).coalesce(1).write.insertInto(wh.name(VERSIONS))
-    return number
+    return stored
 
 
 def publish_months(wh: Warehouse, staging: DataFrame, lines: DataFrame) -> None:
@@ -57,11 +60,11 @@ def publish_months(wh: Warehouse, staging: DataFrame, lines: DataFrame) -> None:
 
     Each has the staged rows and those of all files landed up to the end of its month. Months that have a version keep
     it, so a rerun goes on where the last one stopped; files that land for such a month later count in the next one's.
+    The first version of a run is built from all its rows, each further one by adding its month's rows to the last.
     """
     staged = staging.select(*STAGING_NAMES)
     published = versions(wh)
-    if not published:
-        publish_version(wh, staged, None)
+    last = None if published else publish_version(wh, staged, None)
     latest = max((row["month"] for row in published if row["month"]), default="")
     months = lines.select(year_month("landed_at").alias("month")).distinct().where(F.col("month") > latest)
     months = sorted(row["month"] for row in months.collect())
@@ -70,8 +73,9 @@ def publish_months(wh: Warehouse, staging: DataFrame, lines: DataFrame) -> None:
     # A copy loads or not by itself and by what landed before it, so later files change nothing about it.
     delivered = checkpointed(feed.load_strict(lines, keep=["landed_at"]))
     for month in months:
-        known = delivered.where(year_month("landed_at") <= month).select(*STAGING_NAMES)
-        publish_version(wh, staged.unionByName(known), month)
+        landed = year_month("landed_at")
+        new = delivered.where(landed <= month if last is None else landed == month).select(*STAGING_NAMES)
+        last = publish_version(wh, staged.unionByName(new) if last is None else new, month, last)
 
 
 def report_history(wh: Warehouse) -> DataFrame:

@@ -31,7 +31,7 @@ from pricestar.operators.dimensions import (
     natural_dimensions,
     surrogate_dimensions,
 )
-from pricestar.operators.facts import assemble_fact
+from pricestar.operators.facts import assemble_fact, extend_fact, renamed_currencies, rows_with_ids
 from pricestar.plans.star import DEFAULT_SERIES
 from pricestar.schema import (
     DIM_COMMODITY,
@@ -194,34 +194,56 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], label: str) -> Dat
 
 # --------------------------------------------------------------- the build
 
-def write_fact(wh: Warehouse, staging: DataFrame, run: str) -> dict[str, str]:
+def write_fact(wh: Warehouse, staging: DataFrame, run: str, earlier: dict[str, str] | None = None) -> dict[str, str]:
     """Write the surrogate-key dimensions, then the fact; the versions by table.
 
     The fact looks its ids up in the written dimensions, so both always agree.
+    With the versions of an ``earlier`` star, the staged rows are added to its
+    rows, and ids that it has stay.
     """
     versions: dict[str, str] = {}
-    numbered = surrogate_dimensions(staging, SURROGATE_DIMENSIONS)
+    if earlier is None:
+        numbered = surrogate_dimensions(staging, SURROGATE_DIMENSIONS)
+        members = {name: dimension.df for name, dimension in numbered.items()}
+        rows = {name: dimension.rows for name, dimension in numbered.items()}
+    else:
+        existing = {spec.name: wh.spark.table(earlier[spec.name]) for spec in SURROGATE_DIMENSIONS}
+        appended = append_members(existing, staging, SURROGATE_DIMENSIONS)
+        members = {name: dimension.drop("is_new") for name, dimension in appended.items()}
+        rows = {name: dimension.count() for name, dimension in members.items()}
     for spec in SURROGATE_DIMENSIONS:
-        versions[spec.name] = wh.write_version(spec.name, numbered[spec.name].df, run)
+        versions[spec.name] = wh.write_version(spec.name, members[spec.name], run)
 
     def stored(spec):
         df = wh.spark.table(versions[spec.name])
-        return F.broadcast(df) if numbered[spec.name].rows <= BROADCAST_MAX_ROWS else df
+        return F.broadcast(df) if rows[spec.name] <= BROADCAST_MAX_ROWS else df
 
     bounded = staging.withColumns({
         c: bounded_text(c, STAGING_LENGTH_LIMITS[c], f"fact_price.{c}") for c in ("key", "series_key", "commodity_id")
     })
-    fact = assemble_fact(bounded, stored(DIM_LOGISTIC), stored(DIM_TRADE), stored(DIM_METRICS))
+    dimensions = stored(DIM_LOGISTIC), stored(DIM_TRADE), stored(DIM_METRICS)
+    if earlier is None:
+        fact = assemble_fact(bounded, *dimensions)
+    else:
+        before = wh.spark.table(earlier["fact_price"])
+        renamed = renamed_currencies(before, existing[DIM_METRICS.name], appended[DIM_METRICS.name].where("is_new"))
+        added = rows_with_ids(bounded, *dimensions)
+        fact = extend_fact(before, checkpointed(added.unionByName(renamed, allowMissingColumns=True)))
     versions["fact_price"] = wh.write_version("fact_price", fact, run)
     return versions
 
 
-def write_star(wh: Warehouse, staging: DataFrame, run: str) -> dict[str, str]:
-    """Write the seven dimensions and the fact; the versions by table. Nothing is published yet."""
+def write_star(wh: Warehouse, staging: DataFrame, run: str, earlier: dict[str, str] | None = None) -> dict[str, str]:
+    """Write the seven dimensions and the fact; the versions by table. Nothing is published yet.
+
+    With the versions of an ``earlier`` star, the new one has its rows and the staged ones.
+    """
     natural = natural_dimensions(staging, [DIM_SERIES, DIM_COMMODITY, DIM_LOCATION])
+    if earlier is not None:
+        natural = {name: wh.spark.table(earlier[name]).unionByName(df).distinct() for name, df in natural.items()}
     versions = {name: wh.write_version(name, natural[name], run)
                 for name in ("dim_time", DIM_SERIES.name, DIM_COMMODITY.name, DIM_LOCATION.name)}
-    return versions | write_fact(wh, staging, run)
+    return versions | write_fact(wh, staging, run, earlier)
 
 
 def build_star(wh: Warehouse, staging: DataFrame) -> dict[str, int]:

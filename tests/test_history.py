@@ -1,11 +1,25 @@
 """Versions of the star by month: their reports, reruns and stopped runs."""
 
+import datetime as dt
+import random
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pricestar.plans import history, star
-from pricestar.plans.warehouse import REPORT_COLUMNS, Warehouse, star_reports, report_rows, build_star
-from pricestar.schema import STAGING_NAMES
+from pricestar.plans.warehouse import (
+    REPORT_COLUMNS,
+    STAR_TABLES,
+    Warehouse,
+    build_star,
+    report_rows,
+    run_id,
+    star_reports,
+    write_star,
+)
+from pricestar.schema import STAGING_NAMES, STAGING_SCHEMA, SURROGATE_DIMENSIONS
 from pricestar.sources import feed
 from pricestar.sources.tables import feed_lines, price_assessments
 from tests.oracle import normalized
@@ -70,3 +84,49 @@ def test_tables_are_found_again_without_their_catalog_entry(spark):
         spark.range(1).write.insertInto(wh.name("numbers"))
         spark.sql(f"DROP TABLE {wh.name('numbers')}")
     assert wh.lasting("numbers").count() == 3
+
+
+def test_a_star_with_added_rows_equals_one_built_at_once(spark):
+    """Added rows come before, between and after earlier ones, without a date or series, and name a known currency anew.
+
+    The prices are made up for the test.
+    """
+    pick = random.Random(7)
+    values = lambda n, names: [
+        (f"k{pick.randrange(10**6)}", pick.choice(["s1", "s2", f"s{n}", None]), pick.choice([None, *(dt.date(2024, 5, d) for d in range(1, 9))]),
+         pick.choice([None, dt.datetime(2024, 6, 1, 10, pick.randrange(3))]), pick.choice([None, Decimal(pick.randrange(99))]),
+         pick.choice(names), "USD", "$", pick.choice(["tonne", None]), "t", pick.choice(["plant", f"plant {n}"]), "Truck", "Road", f"c{n}")
+        for _ in range(n)]
+    columns = ["key", "series_key", "created_for", "released_on", "assessment_mid", "currency", "currency_code", "currency_symbol",
+               "measure_unit", "measure_unit_symbol", "factory", "transport", "transport_type", "commodity_id"]
+    types = {f.name: f.dataType for f in STAGING_SCHEMA}
+    staged = lambda rows: spark.createDataFrame(rows, StructType([StructField(c, types[c]) for c in columns])).select(
+        *(F.col(c) if c in columns else F.lit(None).cast(types[c]).alias(c) for c in STAGING_NAMES))
+    first, second, third = staged(values(120, ["Dollar", "dollar"])), staged(values(15, ["Dollar", "DOLLAR"])), staged(values(6, ["Dollar"]))
+    wh = Warehouse(spark, "test_added")
+    wh.reset()
+    stored = None
+    for rows in (first, second, third, third.limit(0)):
+        stored = write_star(wh, rows, run_id(), stored)
+    once = write_star(wh, first.unionByName(second).unionByName(third), run_id())
+
+    def described(tables, name):
+        """Rows with what their ids stand for. The names of one currency stay out, as their order follows the ids."""
+        df = spark.table(tables[name])
+        for spec in SURROGATE_DIMENSIONS if name == "fact_price" else ():
+            df = df.join(spark.table(tables[spec.name]), spec.id_column, "left").drop("currency")
+        return normalized(df.drop(*(spec.id_column for spec in SURROGATE_DIMENSIONS)).collect())
+
+    for name in STAR_TABLES:
+        assert described(stored, name) == described(once, name), name
+    assert spark.table(stored["fact_price"]).count() > 141
+
+
+def test_a_month_adds_only_its_own_rows(spark, small_dir, monkeypatch):
+    """A version after the first of a run is not built anew from all rows."""
+    write, counts = history.write_star, []
+    monkeypatch.setattr(history, "write_star", lambda wh, rows, *more: counts.append(rows.count()) or write(wh, rows, *more))
+    wh = Warehouse(spark, "test_history_added")
+    staging, lines = price_assessments(spark, small_dir), feed_lines(spark, small_dir)
+    history.publish_months(wh, staging, lines)
+    assert sum(counts) == staging.count() + feed.load_strict(lines).count()

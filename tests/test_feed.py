@@ -115,3 +115,26 @@ def test_breaks_and_marks_inside_fields(spark):
     lines = spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, line_no long, line string")
     got = {r["line_no"]: (r["series_name"], r["factory"]) for r in feed.load_strict(lines, keep=["line_no"]).collect()}
     assert got == {i + 2: ("a\rb", value) for i, value in enumerate(texts.values())}
+
+
+def test_fields_are_typed_in_batches(spark):
+    """Made-up values at the edges of each type. They are converted a batch at a time, not by an expression for each field."""
+    import datetime as dt
+    from decimal import Decimal
+    values = [
+        ("created_for", "2024-02-29", dt.date(2024, 2, 29)), ("created_for", "2000-02-29", dt.date(2000, 2, 29)),
+        ("created_for", "1900-02-29", None), ("created_for", "2023-02-29", None), ("created_for", "2024-04-31", None),
+        ("created_for", '"2024-04-30\n"', None), ("terminated", "fAlse", False), ("terminated", "falſe", None),
+        ("released_on", "2024-12-31T23:59:59.5", dt.datetime(2024, 12, 31, 23, 59, 59, 500000)), ("released_on", "2024-12-31 23:59:60", None),
+        ("assessment_mid", "9999999999999.9999949", Decimal("9999999999999.99999")), ("assessment_mid", "-9999999999999.999995", None),
+        ("assessment_mid", "+1.00000" + "49" * 30, Decimal("1")), ("assessment_mid", "-0007.0000050", Decimal("-7.00001")),
+        ("assessment_mid", '"5\r\n"', Decimal("5")), ("assessment_mid", "5.", None),
+    ]
+    rows = [("f.csv", dt.datetime(2024, 1, 1), i + 2, _line(**{name: text})) for i, (name, text, _) in enumerate(values)]
+    parsed = feed.parse_lines(spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, line_no long, line string"))
+    got = {r["line_no"]: r for r in feed.typed_rows(parsed, ["line_no", "bad", "column_name"]).collect()}
+    for i, (name, text, value) in enumerate(values):
+        row = got[i + 2].asDict()
+        assert (row[name], row["bad"], row["column_name"]) == (value, value is None, name if value is None else None), text
+    plan = feed.typed_rows(parsed)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "rlike" not in plan and "cast(" not in plan
